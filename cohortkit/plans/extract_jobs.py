@@ -14,30 +14,33 @@ from cohortkit.sources.extracts import (
     declared_schema,
     first_header,
     inferred_type_name,
-    ingest_extracts,
     malformed_records,
     materialize_files,
+    parse_extracts,
+    typed_rows,
+    write_parsed,
 )
 from cohortkit.workspace import new_run_folder
 
 
-def _parsed(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def _ingest(spark: SparkSession, folder: str, path: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, object]:
+    """Parse every extract once, write it by status to ``path`` and return the written table."""
     files = csv_extracts(spark, folder)
     schema = declared_schema(first_header(files))
-    return ingest_extracts(files, schema, keep=keep)
+    write_parsed(parse_extracts(files, schema, keep=keep), path)
+    return spark.read.parquet(path), schema
 
 
 def ingest_csv_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every extract under its declared schema, quarantine bad records, write typed rows.
 
-    Returns the typed rows read back from their Parquet folder; the quarantine (file, record
-    position, field count, raw text, problem) is written next to it.
+    Records are parsed once and written by status; the typed rows are read back from their
+    folder, and the quarantine (file, record position, field count, raw text, problem) stays in
+    the ``status=quarantined`` folder beside them.
     """
-    base = new_run_folder(spark, "ingest_csv_extracts")
-    good, bad = _parsed(spark, folder)
-    io.parquet_export(good, f"{base}/rows")
-    io.parquet_export(bad, f"{base}/quarantine")
-    return io.parquet_scan(spark, f"{base}/rows")
+    path = f"{new_run_folder(spark, 'ingest_csv_extracts')}/parsed"
+    parsed, schema = _ingest(spark, folder, path)
+    return typed_rows(parsed, schema)
 
 
 def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +83,10 @@ def reload_store_from_csv_extracts(spark: SparkSession, folder: str) -> DataFram
 
     Records are ordered by delivery time, file name and position in the file.
     """
-    good, _bad = _parsed(spark, folder, keep=("delivered_at",))
-    path = new_run_folder(spark, "reload_store_from_csv_extracts")
+    base = new_run_folder(spark, "reload_store_from_csv_extracts")
+    parsed, schema = _ingest(spark, folder, f"{base}/parsed", keep=("delivered_at",))
+    good = typed_rows(parsed, schema, keep=("delivered_at",))
+    path = f"{base}/store"
     st.reload_store(spark, good, path, KEY, ["delivered_at", "file_name", "record_no"], 500)
     docs = st.documents(spark, path)
     return docs.select(KEY, "age", "sex", *flag_columns(docs), "note")

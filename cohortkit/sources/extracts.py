@@ -56,18 +56,34 @@ def header_line(content: Column | str) -> Column:
     return F.regexp_extract(c, r"^([^\r\n]*)", 1)
 
 
+def spread_files(files: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread file rows over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A table of whole files has few, large rows, and a small table may arrive as a single split;
+    a round-robin repartition then lets every core parse. Inputs that already have enough
+    partitions, as large ones do, are left as they are.
+    """
+    target = min_partitions or files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= target:
+        return files
+    return files.repartition(target)
+
+
 def split_records(files: DataFrame, name_col: str = "file_name", content_col: str = "content", keep: Sequence[str] = ()) -> DataFrame:
     """One row per data record: ``name_col``, ``record_no`` (from 1), ``n_header``, ``record``.
 
     ``record`` is the raw record text without its line ending; ``n_header`` is the number of
-    fields in the file's header line. Columns named in ``keep`` are carried along.
+    fields in the file's header line. Columns named in ``keep`` are carried along. The header is
+    measured once per file, before the records are exploded, and the file text is not carried
+    past the explode.
     """
-    exploded = files.select(
+    per_file = spread_files(files.select(name_col, *keep, content_col)).select(
         name_col,
         *keep,
         F.size(F.split(header_line(content_col), ",", -1)).alias("n_header"),
-        F.posexplode(F.regexp_extract_all(F.col(content_col), F.lit(RECORD_PATTERN), 0)).alias("record_no", "record"),
+        F.regexp_extract_all(F.col(content_col), F.lit(RECORD_PATTERN), 0).alias("__records"),
     )
+    exploded = per_file.select(name_col, *keep, "n_header", F.posexplode("__records").alias("record_no", "record"))
     return exploded.where(F.col("record_no") > 0).select(
         name_col, *keep, F.col("record_no").cast("int").alias("record_no"), "n_header", "record"
     )
@@ -89,21 +105,26 @@ def unquote(field: Column) -> Column:
 def field_values(record: Column | str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     """Unquoted field values; a field equal to a missing-value token becomes null."""
     tokens = list(missing)
-
-    def value(f: Column) -> Column:
-        v = unquote(f)
-        return F.when(~v.isin(tokens), v)
-
-    return F.transform(raw_fields(record), value)
+    values = F.transform(raw_fields(record), unquote)
+    return F.transform(values, lambda v: F.when(~v.isin(tokens), v))
 
 
 def _parse(text: Column, data_type: DataType) -> Column:
+    """A field's text as ``data_type``; null when it is not a number of that type.
+
+    Integers may be written with a zero fraction (``1.0``). Text is read as double first, which
+    accepts both forms without the exception that a failed integer cast raises internally;
+    integers beyond double's exact range are read as decimals instead.
+    """
     if isinstance(data_type, (LongType, IntegerType)):
         target = "bigint" if isinstance(data_type, LongType) else "int"
-        exact = text.try_cast(target)
-        as_decimal = text.try_cast("decimal(38,6)")
-        whole = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast(target))
-        return F.coalesce(exact, whole)
+        as_double = text.try_cast("double")
+        whole = F.when(as_double == F.floor(as_double), as_double.try_cast(target))
+        if isinstance(data_type, LongType):
+            as_decimal = text.try_cast("decimal(38,6)")
+            big = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast(target))
+            whole = F.when(F.abs(as_double) < F.lit(2.0**53), whole).otherwise(big)
+        return whole
     if isinstance(data_type, DoubleType):
         return text.try_cast("double")
     return text
@@ -118,23 +139,68 @@ def parse_records(records: DataFrame, schema: StructType, missing: Sequence[str]
     """
     with_fields = records.withColumn("__values", field_values("record", missing))
     with_fields = with_fields.withColumn("n_fields", F.size("__values").cast("int"))
-    typed = {}
-    bad = []
-    for i, field in enumerate(schema.fields):
-        text = F.col("__values")[i]
-        parsed = _parse(text, field.dataType)
-        typed[field.name] = parsed
-        if not isinstance(field.dataType, StringType):
-            bad.append(text.isNotNull() & parsed.isNull())
     expected = len(schema.fields)
     count_ok = (F.col("n_fields") == F.lit(expected)) & (F.col("n_header") == F.lit(expected))
+    # Typed values are read only from records of the right length.
+    typed = with_fields.select(
+        "*",
+        *[F.when(count_ok, _parse(F.get(F.col("__values"), i), f.dataType)).alias(f.name) for i, f in enumerate(schema.fields)],
+    )
     any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
+    for i, f in enumerate(schema.fields):
+        if not isinstance(f.dataType, StringType):
+            any_bad = any_bad | (F.get(F.col("__values"), i).isNotNull() & F.col(f.name).isNull())
     problem = F.when(~count_ok, F.lit("field count")).when(any_bad, F.lit("unparsable"))
-    # Typed values are read only from records of the right length.
-    out = with_fields.withColumns({name: F.when(count_ok, expr) for name, expr in typed.items()})
-    return out.withColumn("problem", problem).drop("__values")
+    return typed.withColumn("problem", problem).drop("__values")
+
+
+STATUS_COL = "status"
+GOOD = "ok"
+QUARANTINED = "quarantined"
+
+
+def parse_extracts(
+    files: DataFrame,
+    schema: StructType,
+    name_col: str = "file_name",
+    content_col: str = "content",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Every record of the extracts, typed, with a ``status`` of ``ok`` or ``quarantined``.
+
+    Columns: ``name_col``, ``record_no``, the kept columns, the schema's columns (null for a
+    quarantined record), ``n_fields``, ``problem`` and ``record``, the raw text, kept only for
+    quarantined records. Write this table once (see :func:`write_parsed`) and read the typed
+    rows and the quarantine from the written copy: filtering the lazy table twice would parse
+    every record twice.
+    """
+    parsed = parse_records(split_records(files, name_col, content_col, keep), schema)
+    bad = F.col("problem").isNotNull()
+    return parsed.select(
+        name_col,
+        "record_no",
+        *keep,
+        *schema.fieldNames(),
+        "n_fields",
+        "problem",
+        F.when(bad, F.col("record")).alias("record"),
+        F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(GOOD)).alias(STATUS_COL),
+    )
+
+
+def typed_rows(parsed: DataFrame, schema: StructType, name_col: str = "file_name", keep: Sequence[str] = ()) -> DataFrame:
+    """The records of a parsed table that typed cleanly: file, position, kept columns, fields."""
+    return parsed.where(F.col(STATUS_COL) == GOOD).select(name_col, "record_no", *keep, *schema.fieldNames())
+
+
+def quarantined(parsed: DataFrame, name_col: str = "file_name", keep: Sequence[str] = ()) -> DataFrame:
+    """The records of a parsed table that were quarantined, with their raw text and problem."""
+    return parsed.where(F.col(STATUS_COL) == QUARANTINED).select(name_col, "record_no", *keep, "n_fields", "record", "problem")
+
+
+def write_parsed(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a parsed table as Parquet with one folder per status, parsing each record once."""
+    parsed.write.mode(mode).partitionBy(STATUS_COL).parquet(path)
 
 
 def ingest_extracts(
@@ -144,16 +210,12 @@ def ingest_extracts(
     content_col: str = "content",
     keep: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse extracts into (typed rows, quarantine).
+    """Parse extracts into lazy (typed rows, quarantine); each evaluation parses the records.
 
-    Typed rows: ``name_col``, ``record_no``, the kept columns and the schema's columns, for records
-    with the right field count whose numbers parse. Quarantine: ``name_col``, ``record_no``,
-    ``n_fields``, ``record`` (raw text) and ``problem`` for every other record.
+    Use for small inputs or persisted ones; for a large ingest write :func:`parse_extracts` once.
     """
-    parsed = parse_records(split_records(files, name_col, content_col, keep), schema)
-    good = parsed.where(F.col("problem").isNull()).select(name_col, "record_no", *keep, *schema.fieldNames())
-    bad = parsed.where(F.col("problem").isNotNull()).select(name_col, "record_no", *keep, "n_fields", "record", "problem")
-    return good, bad
+    parsed = parse_extracts(files, schema, name_col, content_col, keep)
+    return typed_rows(parsed, schema, name_col, keep), quarantined(parsed, name_col, keep)
 
 
 def malformed_records(files: DataFrame, name_col: str = "file_name", content_col: str = "content") -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from cohortkit.functions.columns import age_band, utc_date
 from cohortkit.operators.keyed import new_key_rows
 from cohortkit.schema import LINE_KEY, MAIN_FLAG_SHORT_NAMES, MAIN_FLAGS
-from cohortkit.sources.extracts import ingest_extracts
+from cohortkit.sources.extracts import parse_extracts, quarantined, typed_rows
 from cohortkit.sources.store import LOAD_COL
 
 BATCH_COL = "batch_id"
@@ -201,8 +201,9 @@ def extract_ingest(
     """Parse streamed CSV extracts under ``schema``; typed rows and quarantined records per batch."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        good, bad = ingest_extracts(batch, schema)
-        _write_batch(good, rows_out, batch_id)
-        _write_batch(bad, quarantine_out, batch_id)
+        parsed = parse_extracts(batch, schema).persist()
+        _write_batch(typed_rows(parsed, schema), rows_out, batch_id)
+        _write_batch(quarantined(parsed), quarantine_out, batch_id)
+        parsed.unpersist()
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
