@@ -171,52 +171,71 @@ def correlation_pairs(
         x = F.col(c).cast(kind) if exact else usable(c).cast(kind)
         return F.coalesce(x, F.lit(0).cast(kind)) if null_as_zero else x
 
+    k = len(cols)
     aggs: list[Column] = []
     names: dict[tuple[int, int], dict[str, str]] = {}
-    k = len(cols)
-    for i in range(k):
-        for j in range(i, k):
-            tag = f"{i}_{j}"
-            x, y = val(cols[i]), val(cols[j])
-            if null_as_zero:
-                both = F.lit(True)
-            else:
+    if null_as_zero:
+        # Every pair uses every row: one row count, per-column sums and sums of squares, and
+        # one sum of products per pair (1 + 2k + k(k-1)/2 aggregates in a single pass).
+        aggs.append(F.count(F.lit(1)).alias("n"))
+        for i in range(k):
+            x = val(cols[i])
+            aggs += [F.sum(x).alias(f"s_{i}"), F.sum(x * x).alias(f"ss_{i}")]
+        for i in range(k):
+            for j in range(i + 1, k):
+                aggs.append(F.sum(val(cols[i]) * val(cols[j])).alias(f"p_{i}_{j}"))
+        for i in range(k):
+            for j in range(i, k):
+                names[(i, j)] = {
+                    "n": "n", "sx": f"s_{i}", "sy": f"s_{j}", "sxx": f"ss_{i}", "syy": f"ss_{j}",
+                    "sxy": f"ss_{i}" if i == j else f"p_{i}_{j}",
+                }
+    else:
+        # Pairwise-complete: each pair sums over the rows where both values are present.
+        for i in range(k):
+            for j in range(i, k):
+                tag = f"{i}_{j}"
+                x, y = val(cols[i]), val(cols[j])
                 both = x.isNotNull() & y.isNotNull()
-            xm, ym = F.when(both, x), F.when(both, y)
-            aggs += [
-                F.count(F.when(both, F.lit(1))).alias(f"n_{tag}"),
-                F.sum(xm).alias(f"sx_{tag}"),
-                F.sum(ym).alias(f"sy_{tag}"),
-                F.sum(xm * xm).alias(f"sxx_{tag}"),
-                F.sum(ym * ym).alias(f"syy_{tag}"),
-                F.sum(xm * ym).alias(f"sxy_{tag}"),
-            ]
-            names[(i, j)] = {s: f"{s}_{tag}" for s in ("n", "sx", "sy", "sxx", "syy", "sxy")}
+                xm, ym = F.when(both, x), F.when(both, y)
+                aggs += [
+                    F.count(F.when(both, F.lit(1))).alias(f"n_{tag}"),
+                    F.sum(xm).alias(f"sx_{tag}"),
+                    F.sum(ym).alias(f"sy_{tag}"),
+                    F.sum(xm * xm).alias(f"sxx_{tag}"),
+                    F.sum(ym * ym).alias(f"syy_{tag}"),
+                    F.sum(xm * ym).alias(f"sxy_{tag}"),
+                ]
+                names[(i, j)] = {s_: f"{s_}_{tag}" for s_ in ("n", "sx", "sy", "sxx", "syy", "sxy")}
     sums = df.agg(*aggs)
 
-    def r_of(i: int, j: int) -> Column:
-        nm = names[(i, j)]
-        return _pearson(*(F.coalesce(F.col(nm[s]), F.lit(0)) for s in ("n", "sx", "sy", "sxx", "syy", "sxy")), exact=exact)
-
+    # One row per output pair holding its six sums; the Pearson expression is then written once
+    # and applied to every pair row, which keeps the generated code small for many columns.
+    moments = ("n", "sx", "sy", "sxx", "syy", "sxy")
     entries = []
     for i in range(k):
         for j in range(k):
-            if i == j:
-                if diagonal == "none":
-                    continue
-                nm = names[(i, i)]
-                if diagonal == "one":
-                    r = F.lit(1.0)
-                else:
-                    r = F.when(r_of(i, i).isNotNull(), F.lit(1.0)).cast("double")
-            elif i < j:
-                r = r_of(i, j)
-            elif ordered:
-                r = r_of(j, i)
-            else:
+            if i == j and diagonal == "none":
+                continue
+            if i > j and not ordered:
                 continue
-            entries.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.cast("double").alias("r")))
-    return sums.select(F.inline(F.array(*entries)))
+            a, b = (i, j) if i <= j else (j, i)
+            nm = names[(a, b)]
+            sums_ij = [F.coalesce(F.col(nm[m]), F.lit(0)).cast(kind if m != "n" else "bigint").alias(m) for m in moments]
+            if i > j:
+                # Mirror: swap the roles of x and y.
+                swap = {"sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx"}
+                sums_ij = [F.coalesce(F.col(nm[swap.get(m, m)]), F.lit(0)).cast(kind if m != "n" else "bigint").alias(m) for m in moments]
+            entries.append(
+                F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.lit(i == j).alias("__diag"), *sums_ij)
+            )
+    rows = sums.select(F.inline(F.array(*entries)))
+    r = _pearson(*(F.col(m) for m in moments), exact=exact)
+    if diagonal == "one":
+        r = F.when(F.col("__diag"), F.lit(1.0)).otherwise(r)
+    elif diagonal == "computed":
+        r = F.when(F.col("__diag"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    return rows.select("col_a", "col_b", r.cast("double").alias("r"))
 
 
 def approx_quantiles(
