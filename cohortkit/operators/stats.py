@@ -173,17 +173,24 @@ def correlation_pairs(
 
     k = len(cols)
     aggs: list[Column] = []
+    index: dict[str, int] = {}
+
+    def add(name: str, expr: Column) -> None:
+        index[name] = len(aggs)
+        aggs.append(expr.cast(kind))
+
     names: dict[tuple[int, int], dict[str, str]] = {}
     if null_as_zero:
         # Every pair uses every row: one row count, per-column sums and sums of squares, and
         # one sum of products per pair (1 + 2k + k(k-1)/2 aggregates in a single pass).
-        aggs.append(F.count(F.lit(1)).alias("n"))
+        add("n", F.count(F.lit(1)))
         for i in range(k):
             x = val(cols[i])
-            aggs += [F.sum(x).alias(f"s_{i}"), F.sum(x * x).alias(f"ss_{i}")]
+            add(f"s_{i}", F.sum(x))
+            add(f"ss_{i}", F.sum(x * x))
         for i in range(k):
             for j in range(i + 1, k):
-                aggs.append(F.sum(val(cols[i]) * val(cols[j])).alias(f"p_{i}_{j}"))
+                add(f"p_{i}_{j}", F.sum(val(cols[i]) * val(cols[j])))
         for i in range(k):
             for j in range(i, k):
                 names[(i, j)] = {
@@ -198,44 +205,38 @@ def correlation_pairs(
                 x, y = val(cols[i]), val(cols[j])
                 both = x.isNotNull() & y.isNotNull()
                 xm, ym = F.when(both, x), F.when(both, y)
-                aggs += [
-                    F.count(F.when(both, F.lit(1))).alias(f"n_{tag}"),
-                    F.sum(xm).alias(f"sx_{tag}"),
-                    F.sum(ym).alias(f"sy_{tag}"),
-                    F.sum(xm * xm).alias(f"sxx_{tag}"),
-                    F.sum(ym * ym).alias(f"syy_{tag}"),
-                    F.sum(xm * ym).alias(f"sxy_{tag}"),
-                ]
-                names[(i, j)] = {s_: f"{s_}_{tag}" for s_ in ("n", "sx", "sy", "sxx", "syy", "sxy")}
-    sums = df.agg(*aggs)
-
-    # One row per output pair holding its six sums; the Pearson expression is then written once
-    # and applied to every pair row, which keeps the generated code small for many columns.
+                add(f"n_{tag}", F.count(F.when(both, F.lit(1))))
+                add(f"sx_{tag}", F.sum(xm))
+                add(f"sy_{tag}", F.sum(ym))
+                add(f"sxx_{tag}", F.sum(xm * xm))
+                add(f"syy_{tag}", F.sum(ym * ym))
+                add(f"sxy_{tag}", F.sum(xm * ym))
+                names[(i, j)] = {m: f"{m}_{tag}" for m in ("n", "sx", "sy", "sxx", "syy", "sxy")}
+
+    # All sums come back as one array from a single aggregate, used as a scalar subquery. The
+    # output pairs are a small table built from the column names, holding for each pair the
+    # positions of its six sums; one Pearson expression over array lookups then serves every
+    # pair, which keeps the generated code small however many columns there are.
+    packed = df.agg(F.array(*aggs).alias("sums")).select("sums").scalar()
     moments = ("n", "sx", "sy", "sxx", "syy", "sxy")
-    entries = []
+    swap = {"sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx"}
+    pairs = []
     for i in range(k):
         for j in range(k):
-            if i == j and diagonal == "none":
-                continue
-            if i > j and not ordered:
+            if (i == j and diagonal == "none") or (i > j and not ordered):
                 continue
             a, b = (i, j) if i <= j else (j, i)
             nm = names[(a, b)]
-            sums_ij = [F.coalesce(F.col(nm[m]), F.lit(0)).cast(kind if m != "n" else "bigint").alias(m) for m in moments]
-            if i > j:
-                # Mirror: swap the roles of x and y.
-                swap = {"sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx"}
-                sums_ij = [F.coalesce(F.col(nm[swap.get(m, m)]), F.lit(0)).cast(kind if m != "n" else "bigint").alias(m) for m in moments]
-            entries.append(
-                F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.lit(i == j).alias("__diag"), *sums_ij)
-            )
-    rows = sums.select(F.inline(F.array(*entries)))
-    r = _pearson(*(F.col(m) for m in moments), exact=exact)
+            positions = [index[nm[swap.get(m, m) if i > j else m]] for m in moments]
+            pairs.append((cols[i], cols[j], i == j, *positions))
+    schema = "col_a string, col_b string, diag boolean, " + ", ".join(f"i_{m} int" for m in moments)
+    table = df.sparkSession.createDataFrame(pairs, schema).withColumn("__sums", packed)
+    r = _pearson(*(F.coalesce(F.get(F.col("__sums"), F.col(f"i_{m}")), F.lit(0).cast(kind)) for m in moments), exact=exact)
     if diagonal == "one":
-        r = F.when(F.col("__diag"), F.lit(1.0)).otherwise(r)
+        r = F.when(F.col("diag"), F.lit(1.0)).otherwise(r)
     elif diagonal == "computed":
-        r = F.when(F.col("__diag"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
-    return rows.select("col_a", "col_b", r.cast("double").alias("r"))
+        r = F.when(F.col("diag"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    return table.select("col_a", "col_b", r.cast("double").alias("r"))
 
 
 def approx_quantiles(
