@@ -143,9 +143,9 @@ def _pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: C
     vx = (n * sxx - sx * sx).cast("double")
     vy = (n * syy - sy * sy).cast("double")
     r = F.try_divide(num, F.sqrt(vx * vy))
-    r = F.when((vx > 0) & (vy > 0), r)
-    # Guard the last bit of rounding so that |r| never exceeds 1.
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    # Guard the last bit of rounding so that |r| never exceeds 1 (greatest and least skip nulls,
+    # so the clamp goes inside the condition).
+    return F.when((vx > 0) & (vy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation_pairs(
