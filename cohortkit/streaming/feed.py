@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from cohortkit.functions.columns import age_band, utc_date
 from cohortkit.operators.keyed import new_key_rows
@@ -139,8 +139,9 @@ def daily_case_counts(stream: DataFrame, output: str, checkpoint: str, max_delay
     return deduped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
 
 
-DAILY_SCHEMA = StructType.fromDDL(
-    "day date, n_records bigint, hypertension bigint, diabetes bigint, obesity bigint, heart_failure bigint"
+DAILY_SCHEMA = StructType(
+    [StructField("day", DateType()), StructField("n_records", LongType())]
+    + [StructField(MAIN_FLAG_SHORT_NAMES[f], LongType()) for f in MAIN_FLAGS]
 )
 
 
