@@ -55,11 +55,13 @@ def fit_and_score(
     flags: Sequence[str],
     is_test: Column,
     keep: Sequence[str],
-) -> tuple[DataFrame, float]:
+    evaluate: bool = True,
+) -> tuple[DataFrame, float | None]:
     """Fit a logistic model on rows where ``is_test`` is false and score the test rows.
 
-    Returns (``keep`` columns plus ``score`` in [0, 1] for every test row, test AUC). The model
-    never sees test labels; the AUC uses them only after scoring.
+    Returns (``keep`` columns plus ``score`` in [0, 1] for every test row, test AUC, or None
+    when ``evaluate`` is off). The model never sees test labels; the AUC uses them only after
+    scoring.
     """
     data, numeric = risk_features(df, label, flags)
     data = data.withColumn("__label", F.col(label).cast("double")).withColumn("__test", is_test)
@@ -76,5 +78,11 @@ def fit_and_score(
     )
     model = pipeline.fit(train)
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="__label", metricName="areaUnderROC").evaluate(scored)
-    return scored.select(*keep, "score"), float(auc)
+    auc = area_under_roc(scored, "score", "__label") if evaluate else None
+    return scored.select(*keep, "score"), auc
+
+
+def area_under_roc(scored: DataFrame, score: str, label: str) -> float:
+    """Area under the ROC curve of ``score`` against a 0/1 ``label``, ties counted half."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
+    return float(evaluator.evaluate(scored.withColumn(label, F.col(label).cast("double"))))

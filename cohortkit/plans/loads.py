@@ -72,7 +72,7 @@ def keyed_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
-def resume_interrupted_store_load(spark: SparkSession, folder: str, n_batches: int = 8) -> DataFrame:
+def resume_interrupted_store_load(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
     """A batched keyed reload that is stopped halfway and then rerun to completion."""
     path = new_run_folder(spark, "resume_interrupted_store_load")
     rows = feed(spark, folder)

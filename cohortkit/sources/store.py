@@ -84,10 +84,13 @@ def reload_store(
     """
     stored = first_per_key(feed, key, order_by)
     load_id = create_store(stored, path, max_rows_per_file)
-    store = documents(spark, path)
-    assert_unique_key(store, key)
+    # One pass over the stored keys both counts the documents and checks the unique key.
+    per_key = documents(spark, path).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    check = per_key.agg(F.sum("__n").alias("n"), F.max("__n").alias("most")).collect()[0]
+    if (check["most"] or 0) > 1:
+        raise ValueError(f"unique key {key!r} violated after the load")
     n_offered = feed.count()
-    n_stored = store.count()
+    n_stored = int(check["n"] or 0)
     report = spark.createDataFrame(
         [(n_offered, n_stored, n_offered - n_stored)], "n_offered bigint, n_stored bigint, n_skipped bigint"
     )
