@@ -5,6 +5,7 @@ from cohortkit.functions.columns import (
     AGE_BAND_LABELS,
     AGE_INTERVAL_EDGES,
     age_band,
+    count_label,
     fixed_decimals,
     interval_label,
     json_document,
@@ -20,6 +21,7 @@ __all__ = [
     "AGE_BAND_LABELS",
     "AGE_INTERVAL_EDGES",
     "age_band",
+    "count_label",
     "fixed_decimals",
     "interval_label",
     "json_document",

@@ -89,6 +89,11 @@ def fixed_decimals(value: Column | str, digits: int) -> Column:
     return F.replace(F.format_number(_col(value), digits), F.lit(","), F.lit(""))
 
 
+def count_label(value: Column | str) -> Column:
+    """A count as integer text (``12.0`` gives ``12``); null stays null."""
+    return _col(value).cast("bigint").cast("string")
+
+
 def percent_label(ratio: Column | str, digits: int = 1) -> Column:
     """A ratio as a percentage text with ``digits`` decimals and a ``%`` sign; null stays null."""
     return F.concat(fixed_decimals(_col(ratio) * F.lit(100.0), digits), F.lit("%"))

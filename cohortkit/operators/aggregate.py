@@ -140,3 +140,21 @@ def share_of_total(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         ]
     )
     return totals.select(F.inline(entries))
+
+
+def reconcile_counts(left: DataFrame, right: DataFrame, key: str, left_name: str = "n_left", right_name: str = "n_right") -> DataFrame:
+    """Compare two grouped counts of the same key: ``key``, both counts (0 when absent), ``matches``.
+
+    ``left`` and ``right`` hold ``key`` and a count column named ``left_name`` / ``right_name``.
+    Keys meet null-safely, so a null group on one side matches the null group on the other.
+    """
+    r = right.withColumnRenamed(key, "__right_key")
+    joined = left.join(r, left[key].eqNullSafe(r["__right_key"]), "full")
+    n_left = F.coalesce(F.col(left_name), F.lit(0)).cast("bigint")
+    n_right = F.coalesce(F.col(right_name), F.lit(0)).cast("bigint")
+    return joined.select(
+        F.coalesce(left[key], F.col("__right_key")).alias(key),
+        n_left.alias(left_name),
+        n_right.alias(right_name),
+        (n_left == n_right).alias("matches"),
+    )

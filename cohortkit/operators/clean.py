@@ -15,6 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 
+def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns in the given order."""
+    return df.select(*columns)
+
+
+def select_prefix(df: DataFrame, prefix: str) -> DataFrame:
+    """The columns whose names start with ``prefix`` (case-sensitive), in table order."""
+    return df.select(*[c for c in df.columns if c.startswith(prefix)])
+
+
+def filter_above(df: DataFrame, column: str, bound: float) -> DataFrame:
+    """Rows with ``column`` strictly above ``bound``; missing values are dropped."""
+    return df.where(F.col(column) > F.lit(bound))
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """One row for each set of rows equal in every column (null equals null, NaN equals NaN).
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import AGE_INTERVAL_EDGES, age_band, interval_label, right_closed_interval, utc_month
 from cohortkit.operators import aggregate as agg
 from cohortkit.operators import stats
+from cohortkit.operators.clean import filter_above
+from cohortkit.plans.sql_views import sql_query
 from cohortkit.plans.tables import clean_feed
 from cohortkit.schema import KEY, MAIN_FLAG_RATE_NAMES, MAIN_FLAGS, flag_columns
 
@@ -22,7 +24,7 @@ HYPERTENSION_COUNT_SQL = "SELECT dx_hypertension, COUNT(*) AS count FROM patient
 
 def patients_over_50(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows with age strictly above 50 (no upper range check)."""
-    return clean_feed(spark, folder).where(F.col("age") > 50)
+    return filter_above(clean_feed(spark, folder), "age", 50)
 
 
 def hypertension_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +44,7 @@ def hypertension_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_hypertension_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Patients per hypertension value by SQL over the clean rows registered as view ``patients``."""
-    clean_feed(spark, folder).createOrReplaceTempView("patients")
-    return spark.sql(HYPERTENSION_COUNT_SQL)
+    return sql_query(spark, HYPERTENSION_COUNT_SQL, patients=clean_feed(spark, folder))
 
 
 def disease_totals_named(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortkit.operators import aggregate as agg
 from cohortkit.operators import clean as cl
 from cohortkit.operators import reshape, stats
 from cohortkit.plans.tables import feed
-from cohortkit.schema import ARRIVAL_ORDER, KEY, LINE_KEY, MAIN_FLAGS, PLACEHOLDER_PATIENT_ID, flag_columns
+from cohortkit.schema import ARRIVAL_ORDER, FLAG_PREFIX, KEY, LINE_KEY, MAIN_FLAGS, PLACEHOLDER_PATIENT_ID, flag_columns
 
 
 def raw_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,13 +193,12 @@ def preview_first_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_core_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Patient key, age, sex and the four main flags of every feed row, in that order."""
-    return feed(spark, folder).select(KEY, "age", "sex", *MAIN_FLAGS)
+    return cl.select_columns(feed(spark, folder), [KEY, "age", "sex", *MAIN_FLAGS])
 
 
 def select_diagnosis_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Only the diagnosis flag columns, found by their name prefix, in table order."""
-    df = feed(spark, folder)
-    return df.select(*flag_columns(df))
+    return cl.select_prefix(feed(spark, folder), FLAG_PREFIX)
 
 
 def drop_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

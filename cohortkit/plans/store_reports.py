@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import aggregate as agg
+from cohortkit.plans.sql_views import sql_query
 from cohortkit.plans.tables import clean_feed, stored_documents
 from cohortkit.schema import KEY
 from cohortkit.sources.store import group_documents, store_mean, unique_key_violations
@@ -64,14 +65,7 @@ def engine_agreement_check(spark: SparkSession, folder: str) -> DataFrame:
     side meets the null group on the other, and an absent side counts 0.
     """
     store = group_documents(stored_documents(spark, folder), "dx_hypertension", n_store=F.count(F.lit(1)))
-    clean_feed(spark, folder).createOrReplaceTempView("patients")
-    sql = spark.sql("SELECT dx_hypertension, COUNT(*) AS n_sql FROM patients GROUP BY dx_hypertension")
-    joined = store.join(sql, store["_id"].eqNullSafe(sql["dx_hypertension"]), "full")
-    n_store = F.coalesce(F.col("n_store"), F.lit(0)).cast("bigint")
-    n_sql = F.coalesce(F.col("n_sql"), F.lit(0)).cast("bigint")
-    return joined.select(
-        F.coalesce(store["_id"], sql["dx_hypertension"]).cast("int").alias("dx_hypertension"),
-        n_store.alias("n_store"),
-        n_sql.alias("n_sql"),
-        (n_store == n_sql).alias("matches"),
-    )
+    store = store.withColumnRenamed("_id", "dx_hypertension")
+    sql = sql_query(spark, "SELECT dx_hypertension, COUNT(*) AS n_sql FROM patients GROUP BY dx_hypertension", patients=clean_feed(spark, folder))
+    out = agg.reconcile_counts(store, sql, "dx_hypertension", "n_store", "n_sql")
+    return out.withColumn("dx_hypertension", F.col("dx_hypertension").cast("int"))

@@ -109,7 +109,7 @@ def field_values(record: Column | str, missing: Sequence[str] = MISSING_TOKENS)
     return F.transform(values, lambda v: F.when(~v.isin(tokens), v))
 
 
-def _parse(text: Column, data_type: DataType) -> Column:
+def parse_text(text: Column, data_type: DataType) -> Column:
     """A field's text as ``data_type``; null when it is not a number of that type.
 
     Integers may be written with a zero fraction (``1.0``). Text is read as double first, which
@@ -144,7 +144,7 @@ def parse_records(records: DataFrame, schema: StructType, missing: Sequence[str]
     # Typed values are read only from records of the right length.
     typed = with_fields.select(
         "*",
-        *[F.when(count_ok, _parse(F.get(F.col("__values"), i), f.dataType)).alias(f.name) for i, f in enumerate(schema.fields)],
+        *[F.when(count_ok, parse_text(F.get(F.col("__values"), i), f.dataType)).alias(f.name) for i, f in enumerate(schema.fields)],
     )
     any_bad = F.lit(False)
     for i, f in enumerate(schema.fields):

@@ -150,3 +150,13 @@ def test_written_files_are_byte_exact(spark):
             assert fh.read() == content.encode("utf-8")
     n = io_files.csv_scan(spark, folder, infer=False).count()
     assert n == sum(len(_brute_force(c)[1]) for _, c in FILES)
+
+
+def test_csv_scan_na_reads_tokens_as_missing(spark):
+    folder = new_run_folder(spark, "test_na")
+    files = spark.createDataFrame([("a.csv", "v,w,s\nNA,1.0,x\n40,2,null\n,3,NA\n45.5,N/A,y\n")], "file_name string, content string")
+    materialize_files(files, folder)
+    df = io_files.csv_scan_na(spark, folder)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["double", "bigint", "string"]
+    assert sorted(map(tuple, df.collect()), key=str) == sorted([(None, 1, "x"), (40.0, 2, None), (None, 3, None), (45.5, None, "y")], key=str)
+    assert io_files.csv_scan(spark, folder).schema["v"].dataType.simpleString() == "string"
