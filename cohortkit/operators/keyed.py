@@ -19,16 +19,23 @@ _FIRST = "__first"
 _STORED_KEY = "__stored_key"
 
 
-def first_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+ROWS = "__rows"
+
+
+def first_per_key(df: DataFrame, key: str, order_by: Sequence[str], count_rows: bool = False) -> DataFrame:
     """One row per ``key`` value (null is one value): the first row in ``order_by`` ascending.
 
-    Rows tied in ``order_by`` must be exact copies for the choice to be determined.
+    Rows tied in ``order_by`` must be exact copies for the choice to be determined. With
+    ``count_rows`` the number of rows holding each key is added as ``__rows`` by the same
+    aggregate.
     """
     others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order_by])).alias(_FIRST)
-    )
-    return picked.select(key, *[F.col(f"{_FIRST}.{c}").alias(c) for c in others]).select(*df.columns)
+    aggs = [F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order_by])).alias(_FIRST)]
+    if count_rows:
+        aggs.append(F.count(F.lit(1)).alias(ROWS))
+    picked = df.groupBy(key).agg(*aggs)
+    extra = [ROWS] if count_rows else []
+    return picked.select(key, *[F.col(f"{_FIRST}.{c}").alias(c) for c in others], *extra).select(*df.columns, *extra)
 
 
 def stored_keys(store: DataFrame, key: str) -> DataFrame:
@@ -41,11 +48,21 @@ def new_key_rows(feed: DataFrame, store: DataFrame, key: str, order_by: Sequence
 
     The anti join compares keys null-safely, so a stored null key blocks null-key rows.
     """
-    candidates = first_per_key(feed, key, order_by)
+    return unstored(first_per_key(feed, key, order_by), store, key)
+
+
+def unstored(candidates: DataFrame, store: DataFrame, key: str) -> DataFrame:
+    """The candidate rows whose key no stored document holds (null-safe)."""
     taken = stored_keys(store, key)
     return candidates.join(taken, candidates[key].eqNullSafe(taken[_STORED_KEY]), "left_anti")
 
 
+def load_report_from_candidates(candidates: DataFrame, store: DataFrame, key: str) -> DataFrame:
+    """The keyed-load report from :func:`first_per_key` output made with ``count_rows``."""
+    per_key = candidates.select(key, ROWS).withColumnRenamed(ROWS, "__rows")
+    return _report(per_key, store, key)
+
+
 def load_report(feed: DataFrame, store: DataFrame, key: str) -> DataFrame:
     """Counts of a keyed insert of ``feed`` into ``store``, as the store stands before it.
 
@@ -55,6 +72,10 @@ def load_report(feed: DataFrame, store: DataFrame, key: str) -> DataFrame:
     count per key before it meets the store keys.
     """
     per_key = feed.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    return _report(per_key, store, key)
+
+
+def _report(per_key: DataFrame, store: DataFrame, key: str) -> DataFrame:
     taken = stored_keys(store, key).withColumn("__matched", F.lit(True))
     joined = per_key.join(taken, per_key[key].eqNullSafe(taken[_STORED_KEY]), "left")
     is_stored = F.coalesce(F.col("__matched"), F.lit(False))

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.aggregate import count_by, usable
-from cohortkit.operators.keyed import first_per_key, load_report, new_key_rows
+from cohortkit.operators.keyed import ROWS, first_per_key, load_report_from_candidates, unstored
 
 LOAD_COL = "load_id"
 _COMMITS = "_commits"
 _STAGING = "_staging"
+_INSERT_STAGING = "_insert_staging"
 _REPORTS = "_reports"
 
 
@@ -114,11 +115,16 @@ def insert_keyed(
     stands before the write and returned with the new load's id. Running the same feed again
     inserts nothing.
     """
+    load_id = new_load_id()
+    # The feed is reduced once to its first arrival per key (with the rows per key) and staged;
+    # the report and the inserts are both read from that staged table.
+    staging = f"{path}/{_INSERT_STAGING}/{load_id}"
+    first_per_key(feed, key, order_by, count_rows=True).write.parquet(staging)
+    candidates = spark.read.parquet(staging)
     current = documents(spark, path)
-    report = load_report(feed, current, key)
+    report = load_report_from_candidates(candidates, current, key)
     report = spark.createDataFrame(report.collect(), report.schema)
-    inserts = to_document(new_key_rows(feed, current, key, order_by))
-    load_id = new_load_id()
+    inserts = to_document(unstored(candidates.drop(ROWS), current, key))
     _write(inserts, path, load_id, "append", max_rows_per_file)
     _write_report(spark, report, path, load_id)
     return load_id, report
