@@ -9,6 +9,7 @@ from cohortkit.functions.columns import (
     fixed_decimals,
     interval_label,
     json_document,
+    normalised_sex,
     percent_label,
     readable_label,
     right_closed_interval,
@@ -25,6 +26,7 @@ __all__ = [
     "fixed_decimals",
     "interval_label",
     "json_document",
+    "normalised_sex",
     "percent_label",
     "readable_label",
     "right_closed_interval",

@@ -99,6 +99,21 @@ def percent_label(ratio: Column | str, digits: int = 1) -> Column:
     return F.concat(fixed_decimals(_col(ratio) * F.lit(100.0), digits), F.lit("%"))
 
 
+def normalised_sex(sex: Column | str) -> Column:
+    """``F``, ``M``, ``other`` or ``missing`` from free-typed sex text.
+
+    Case and surrounding spaces are ignored: ``' f'``, ``'female'`` and ``'F '`` are ``F``. A null
+    or empty value is ``missing``; anything else, such as ``U`` or ``X``, is ``other``.
+    """
+    s = F.lower(F.trim(_col(sex)))
+    return (
+        F.when(s.isNull() | (s == F.lit("")), F.lit("missing"))
+        .when(s.isin("f", "female"), F.lit("F"))
+        .when(s.isin("m", "male"), F.lit("M"))
+        .otherwise(F.lit("other"))
+    )
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000

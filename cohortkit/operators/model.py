@@ -4,8 +4,8 @@ Built on Spark ML, so fitting and scoring are distributed. Features:
 
 * age as given, plus its square and a marker for implausible ages (below 0 or above 120), so
   typing errors such as 1040 do not dominate a linear model;
-* sex reduced to ``F``, ``M`` or other after trimming and lower-casing (``' f'``, ``female``),
-  one-hot encoded;
+* sex reduced to ``F``, ``M``, ``other`` or ``missing`` (see ``normalised_sex``), one-hot
+  encoded;
 * every other flag column as a 0/1 input.
 
 Training and test rows are split by a rule on their line number supplied by the caller, so the
@@ -24,11 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def sex_group(sex: Column | str) -> Column:
-    """``F``, ``M`` or ``other`` from free-typed sex text."""
-    s = F.lower(F.trim(F.col(sex) if isinstance(sex, str) else sex))
-    return F.when(s.isin("f", "female"), F.lit("F")).when(s.isin("m", "male"), F.lit("M")).otherwise(F.lit("other"))
+from cohortkit.functions.columns import normalised_sex
 
 
 def risk_features(df: DataFrame, label: str, flags: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -39,7 +35,7 @@ def risk_features(df: DataFrame, label: str, flags: Sequence[str]) -> tuple[Data
         "__age": F.when(plausible, age).otherwise(F.lit(None)),
         "__age_sq": F.when(plausible, age * age / 100.0),
         "__age_bad": F.when(plausible, 0.0).otherwise(1.0),
-        "__sex": sex_group("sex"),
+        "__sex": normalised_sex("sex"),
     }
     others = [f for f in flags if f != label]
     out = df.withColumns(inputs)

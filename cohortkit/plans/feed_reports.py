@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import age_band, fixed_decimals, percent_label, readable_label, utc_month
+from cohortkit.functions.columns import age_band, fixed_decimals, normalised_sex, percent_label, readable_label, utc_month
 from cohortkit.operators import aggregate as agg
 from cohortkit.operators import clean as cl
 from cohortkit.operators import reshape, stats
@@ -37,6 +37,16 @@ def patients_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     return agg.count_by(feed(spark, folder), ["sex"], "n")
 
 
+def sex_normalisation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each exact sex value of the feed, the normalised value it maps to, and its row count.
+
+    Makes the typed variants (``' f'``, ``female``, ``U``) visible before any analysis groups by
+    sex; null and the empty string map to ``missing``.
+    """
+    counts = agg.count_by(feed(spark, folder), ["sex"], "n")
+    return counts.select("sex", normalised_sex("sex").alias("normalised"), "n")
+
+
 def count_by_sex_and_hypertension(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (sex, hypertension flag) pair, nulls forming their own groups."""
     return agg.count_by(feed(spark, folder), ["sex", "dx_hypertension"], "n")
