@@ -148,6 +148,24 @@ def _incomplete(df: DataFrame) -> Column:
     return cond
 
 
+def age_quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery month (UTC): rows and how many ages are missing, not positive, above 101 or fractional.
+
+    Tracks typing errors in the age column over time; NaN counts as missing, and ages such as
+    1040 (typed ten times too large) fall in ``n_above_101``.
+    """
+    df = feed(spark, folder)
+    age = F.col("age")
+    usable_age = age.isNotNull() & ~F.isnan(age)
+    return df.groupBy(utc_month("received_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(~usable_age, 1)).alias("n_missing"),
+        F.count(F.when(usable_age & (age <= 0), 1)).alias("n_not_positive"),
+        F.count(F.when(usable_age & (age > 101), 1)).alias("n_above_101"),
+        F.count(F.when(usable_age & (age != F.floor(age)), 1)).alias("n_fractional"),
+    )
+
+
 def delivery_quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery month (UTC): rows, redeliveries, placeholder and null keys, late and incomplete rows.
 
