@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from cohortkit.plans.tables import clean_feed, stored_documents
 from cohortkit.schema import KEY
 from cohortkit.sources.store import group_documents, store_mean, unique_key_violations
 
+log = logging.getLogger(__name__)
+
 
 def store_patient_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of documents in the store."""
@@ -49,8 +53,14 @@ def store_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Patient keys held by more than one document; an empty result confirms the key."""
-    return unique_key_violations(stored_documents(spark, folder), KEY)
+    """Patient keys held by more than one document; an empty result confirms the key.
+
+    Whether the check passed is logged when the job is built (one bounded lookup).
+    """
+    violations = unique_key_violations(stored_documents(spark, folder), KEY)
+    passed = not violations.limit(1).collect()
+    log.info("unique key check on %s: %s", KEY, "passed" if passed else "failed")
+    return violations
 
 
 def unique_key_check_passed(spark: SparkSession, folder: str) -> bool:
