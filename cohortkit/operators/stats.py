@@ -40,11 +40,15 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     freq = value_frequencies(df, [], column).withColumn("__v", F.col(column).cast("double"))
     bounds = freq.agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"))
     bounds = bounds.select(
-        F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
-        F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
+        F.struct(
+            F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
+            F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
+        ).alias("b")
     )
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    # The bounds are one scalar subquery, attached once as a column and read from it, so the
+    # subquery is planned and run a single time.
+    packed = bounds.select("b").scalar()
+    lo, hi = F.col("__b.lo"), F.col("__b.hi")
     width = (hi - lo) / F.lit(float(bins))
     v = F.col("__v")
 
@@ -54,8 +58,8 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     guess = F.least(F.greatest(((v - lo) * (F.lit(float(bins)) / (hi - lo))).cast("int"), F.lit(0)), F.lit(bins - 1))
     down = F.when(v < edge(guess), guess - 1).otherwise(guess)
     final = F.when((v >= edge(down + 1)) & (down != bins - 1), down + 1).otherwise(down)
-    counts = freq.groupBy(final.alias("bin")).agg(F.sum(FREQ).alias("n"))
-    edges = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    counts = freq.withColumn("__b", packed).groupBy(final.alias("bin")).agg(F.sum(FREQ).alias("n"))
+    edges = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"), packed.alias("__b"))
     edges = edges.select(
         "bin",
         edge(F.col("bin")).alias("lo"),

@@ -270,15 +270,12 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(complete, 1)).cast("bigint").alias("n_clean"),
     )
     keys = grouped.where(complete).groupBy(KEY).agg(F.count(F.lit(1)).alias("__k"))
-    key_counts = keys.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_clean_keys"),
-        F.count(F.when(F.col("__k") > 1, 1)).cast("bigint").alias("n_repeat_keys"),
+    key_counts = keys.select(
+        F.struct(
+            F.count(F.lit(1)).cast("bigint").alias("n_clean_keys"),
+            F.count(F.when(F.col("__k") > 1, 1)).cast("bigint").alias("n_repeat_keys"),
+        ).alias("k")
     )
-    return counts.select(
-        "n_raw",
-        "n_distinct",
-        "n_complete",
-        "n_clean",
-        key_counts.select("n_clean_keys").scalar().alias("n_clean_keys"),
-        key_counts.select("n_repeat_keys").scalar().alias("n_repeat_keys"),
+    return counts.withColumn("__k", key_counts.select("k").scalar()).select(
+        "n_raw", "n_distinct", "n_complete", "n_clean", "__k.n_clean_keys", "__k.n_repeat_keys"
     )
