@@ -87,6 +87,6 @@ def reload_store_from_csv_extracts(spark: SparkSession, folder: str) -> DataFram
     parsed, schema = _ingest(spark, folder, f"{base}/parsed", keep=("delivered_at",))
     good = typed_rows(parsed, schema, keep=("delivered_at",))
     path = f"{base}/store"
-    st.reload_store(spark, good, path, KEY, ["delivered_at", "file_name", "record_no"], 500)
+    st.reload_store(spark, good, path, KEY, ["delivered_at", "file_name", "record_no"], None)
     docs = st.documents(spark, path)
     return docs.select(KEY, "age", "sex", *flag_columns(docs), "note")

@@ -17,6 +17,7 @@ from cohortkit.sources import store as st
 from cohortkit.sources.extracts import materialize_files
 from cohortkit.workspace import new_run_folder
 
+# Files of at most this many rows, for the loads that store rows in batches of a fixed size.
 STORE_BATCH_ROWS = 500
 
 
@@ -42,7 +43,7 @@ def _stored_output(docs: DataFrame, extra: list[str]) -> DataFrame:
 def reload_document_store(spark: SparkSession, folder: str) -> DataFrame:
     """Empty a store and load the raw feed under a unique patient key, first arrival kept."""
     path = new_run_folder(spark, "reload_document_store")
-    st.reload_store(spark, feed(spark, folder), path, KEY, list(ARRIVAL_ORDER), STORE_BATCH_ROWS)
+    st.reload_store(spark, feed(spark, folder), path, KEY, list(ARRIVAL_ORDER), None)
     return _stored_output(st.documents(spark, path), list(LINE_KEY))
 
 
@@ -59,7 +60,7 @@ def keyed_insert_into_store(spark: SparkSession, folder: str) -> DataFrame:
     ``origin`` tells documents that were stored before the load from those it inserted.
     """
     path, columns = _seeded_store(spark, folder, "keyed_insert_into_store")
-    load_id, _report = st.insert_keyed(spark, feed(spark, folder), path, KEY, list(ARRIVAL_ORDER), feed_documents(columns), STORE_BATCH_ROWS)
+    load_id, _report = st.insert_keyed(spark, feed(spark, folder), path, KEY, list(ARRIVAL_ORDER), feed_documents(columns), None)
     docs = st.read_store(spark, path)
     origin = F.when(F.col(st.LOAD_COL) == F.lit(load_id), F.lit("inserted")).otherwise(F.lit("stored"))
     return _stored_output(docs.withColumn("origin", origin), ["origin"])
@@ -68,7 +69,7 @@ def keyed_insert_into_store(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows offered, inserted, skipped, already stored and repeated in a keyed load of the feed."""
     path, columns = _seeded_store(spark, folder, "keyed_load_report")
-    _load_id, report = st.insert_keyed(spark, feed(spark, folder), path, KEY, list(ARRIVAL_ORDER), feed_documents(columns), STORE_BATCH_ROWS)
+    _load_id, report = st.insert_keyed(spark, feed(spark, folder), path, KEY, list(ARRIVAL_ORDER), feed_documents(columns), None)
     return report
 
 
@@ -76,9 +77,9 @@ def resume_interrupted_store_load(spark: SparkSession, folder: str, n_batches: i
     """A batched keyed reload that is stopped halfway and then rerun to completion."""
     path = new_run_folder(spark, "resume_interrupted_store_load")
     rows = feed(spark, folder)
-    left = st.load_in_batches(spark, rows, path, KEY, list(ARRIVAL_ORDER), n_batches, max_batches=n_batches // 2)
+    left = st.load_in_batches(spark, rows, path, KEY, list(ARRIVAL_ORDER), n_batches, max_batches=n_batches // 2, max_rows_per_file=None)
     if left:
-        st.load_in_batches(spark, rows, path, KEY, list(ARRIVAL_ORDER), n_batches)
+        st.load_in_batches(spark, rows, path, KEY, list(ARRIVAL_ORDER), n_batches, max_rows_per_file=None)
     return _stored_output(st.batched_store(spark, path), list(LINE_KEY))
 
 

@@ -2,12 +2,14 @@
 
 Jobs that write intermediate or output folders place them under the cluster's shared checkpoint
 folder, which every executor can reach. The folder comes from the session
-(``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); the library never falls back to a
-machine-local temporary folder.
+(``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``). Only a local-mode session, where
+driver and executors share one machine, gets a temporary folder when none is set; on a cluster
+an unset folder is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,9 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting."""
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call SparkContext.setCheckpointDir) "
