@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB answers to the reference SQL."""
+"""Comparing Spark results with DuckDB answers to the report SQL."""
 
 from __future__ import annotations
 

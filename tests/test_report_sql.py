@@ -1,4 +1,4 @@
-"""Each report with reference SQL returns what DuckDB returns for that SQL, on two datasets.
+"""Each report with a SQL statement returns what DuckDB returns for that SQL, on two datasets.
 
 The odd dataset is a small copy of the tables with nulls, repeated rows and repeated keys.
 """
@@ -10,7 +10,7 @@ import os
 import pytest
 
 from cohortkit.plans import clean_reports, extract_jobs, feed_reports, loads, store_reports
-from cohortkit.plans.oracle import oracle_queries
+from cohortkit.plans.report_sql import report_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 MODULES = (feed_reports, clean_reports, store_reports, loads, extract_jobs)
@@ -18,7 +18,7 @@ MODULES = (feed_reports, clean_reports, store_reports, loads, extract_jobs)
 # Reports whose row order is part of the result.
 ORDERED = {"hypertension_by_age", "hypertension_value_counts", "diseases_by_age_interval", "top_diseases"}
 
-SQL = oracle_queries()
+SQL = report_sql()
 
 
 def report(name: str):
@@ -31,7 +31,7 @@ def report(name: str):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_report_sql(spark, name, dataset):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
     df = report(name)(spark, folder)
     got = df.collect()
