@@ -198,6 +198,8 @@ def load_in_batches(
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)
         writer.parquet(f"{path}/{LOAD_COL}=batch-{b:05d}")
         spark.createDataFrame([(b, run_id)], "batch int, load_id string").coalesce(1).write.mode("append").json(f"{path}/{_COMMITS}")
+    # Every batch is committed: check the finished store's key as building a unique index would.
+    assert_unique_key(batched_store(spark, path), key)
     return 0
 
 
