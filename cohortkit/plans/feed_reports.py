@@ -196,17 +196,28 @@ def patient_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     """The feed analysis as one long (section, item, value) report.
 
     Row count, mean age, rows per sex, the ten most common diagnoses, hypertension rate per age
-    band and the pairwise diagnosis correlations, each section from its own operator.
+    band and the pairwise diagnosis correlations. The first three sections share one aggregate
+    (its exchange is reused), so the feed is scanned four times, each scan reading only the
+    columns its section needs.
     """
     df = feed(spark, folder)
 
     def rows(section: str, item: Column, value: Column, source: DataFrame) -> DataFrame:
         return source.select(F.lit(section).alias("section"), item.cast("string").alias("item"), value.cast("double").alias("value"))
 
-    total = rows("total", F.lit(""), F.col("n"), agg.row_count(df, "n"))
-    mean = rows("mean_age", F.lit(""), F.col("m"), agg.column_mean(df, "age", "m"))
+    flags = flag_columns(df)
+    # Row count, mean age and every flag total come from one global aggregate.
+    overall = df.agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.avg(agg.usable("age")).alias("__mean"),
+        *[agg.total(f).alias(f) for f in flags],
+    )
+    total = rows("total", F.lit(""), F.col("__n"), overall)
+    mean = rows("mean_age", F.lit(""), F.col("__mean"), overall)
     sex = rows("sex", F.col("sex"), F.col("n"), agg.count_by(df, ["sex"], "n"))
-    top = rows("top_diseases", F.col("disease"), F.col("n"), reshape.top_flags(df, 10))
+    totals = agg.unpivot_row(overall.select(*flags), flags, "__flag", "n")
+    ranked = reshape.top_k(totals, "n", 10, ["__flag"])
+    top = rows("top_diseases", readable_label(F.col("__flag")), F.col("n"), ranked)
     banded = agg.rate_by(df.withColumn("age_group", age_band("age")), ["age_group"], "dx_hypertension", "rate")
     band = rows("age_band", F.col("age_group"), F.col("rate"), banded)
     pairs = stats.correlation_pairs(df, flag_columns(df), null_as_zero=True)
