@@ -166,6 +166,20 @@ def age_quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_delay_deciles_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate deciles of the delivery delay (received_at minus recorded_at, in hours) per delivery month.
+
+    The input for choosing a streaming watermark: how long after a record is taken its line
+    usually arrives, month by month. Rank error at most 0.001; every value is a delay that occurs.
+    """
+    probs = [round(0.1 * i, 1) for i in range(1, 10)]
+    delay = (F.unix_micros("received_at") - F.unix_micros("recorded_at")) / F.lit(3_600_000_000.0)
+    df = feed(spark, folder).select(utc_month("received_at").alias("month"), delay.alias("delay_hours"))
+    q = stats.approx_quantiles(df, ["month"], "delay_hours", probs)
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("quantiles").alias("delay_hours"))
+    return q.select("month", "n", F.inline(pairs)).select("month", F.col("n").cast("bigint"), F.col("p").cast("double"), "delay_hours")
+
+
 def delivery_quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery month (UTC): rows, redeliveries, placeholder and null keys, late and incomplete rows.
 

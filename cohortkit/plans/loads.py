@@ -140,8 +140,5 @@ def format_round_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Record counts of the raw CSV extracts and of the clean Parquet copy, each read back."""
     base = new_run_folder(spark, "format_round_trip_counts")
     materialize_files(csv_extracts(spark, folder), f"{base}/csv")
-    n_csv = io.csv_scan(spark, f"{base}/csv", schema=None, multi_line=True, infer=False).count()
-    clean = clean_feed(spark, folder)
-    io.parquet_export(clean, f"{base}/parquet")
-    n_parquet = io.parquet_scan(spark, f"{base}/parquet").count()
-    return spark.createDataFrame([("csv", n_csv), ("parquet", n_parquet)], "format string, n bigint")
+    io.parquet_export(clean_feed(spark, folder), f"{base}/parquet")
+    return io.format_counts(spark, csv_path=f"{base}/csv", parquet_path=f"{base}/parquet")

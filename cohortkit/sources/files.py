@@ -174,3 +174,17 @@ def read_clustered(spark: SparkSession, path: str, schema: StructType, partition
 def equals_exactly(column: str, value: str | None) -> Column:
     """Predicate for one exact value, null included."""
     return F.col(column).eqNullSafe(F.lit(value))
+
+
+def format_counts(spark: SparkSession, csv_path: str | None = None, parquet_path: str | None = None) -> DataFrame:
+    """Row counts of stored copies, one ``(format, n)`` row per folder given.
+
+    The CSV folder is read with a header and without type inference (a quoted line break does not
+    start a record); the Parquet count comes from the files' metadata where Spark can use it.
+    """
+    rows = []
+    if csv_path is not None:
+        rows.append(("csv", csv_scan(spark, csv_path, schema=None, multi_line=True, infer=False).count()))
+    if parquet_path is not None:
+        rows.append(("parquet", parquet_scan(spark, parquet_path).count()))
+    return spark.createDataFrame(rows, "format string, n bigint")

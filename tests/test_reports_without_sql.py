@@ -205,3 +205,19 @@ def test_risk_models_reach_held_out_auc(spark, label, floor):
 
     sample = random.Random(3).sample(got, min(len(got), 2500))
     assert _auc([(r.score, test[(r.source_file, r.line_no)]) for r in sample]) >= floor
+
+
+def test_delay_deciles_within_rank_error(spark):
+    where = folder("sf0.01")
+    groups = {}
+    for r in feed(spark, where).select("received_at", "recorded_at").collect():
+        month = r.received_at.strftime("%Y-%m")
+        groups.setdefault(month, []).append((r.received_at - r.recorded_at).total_seconds() / 3600.0)
+    got = feed_reports.delivery_delay_deciles_by_month(spark, where).collect()
+    assert {r.month for r in got} == set(groups)
+    for r in got:
+        delays = groups[r.month]
+        assert r.n == len(delays)
+        assert any(abs(d - r.delay_hours) < 1e-9 for d in delays)
+        assert sum(d < r.delay_hours - 1e-9 for d in delays) / len(delays) <= r.p + 0.01
+        assert sum(d <= r.delay_hours + 1e-9 for d in delays) / len(delays) >= r.p - 0.01
