@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import aggregate as agg
 from cohortkit.plans.sql_views import sql_query
-from cohortkit.plans.tables import clean_feed, stored_documents
-from cohortkit.schema import KEY
+from cohortkit.operators.keyed import first_per_key
+from cohortkit.plans.tables import clean_feed, feed, stored_documents
+from cohortkit.schema import ARRIVAL_ORDER, KEY, flag_columns
 from cohortkit.sources.store import group_documents, store_mean, unique_key_violations
 
 log = logging.getLogger(__name__)
@@ -79,3 +80,23 @@ def engine_agreement_check(spark: SparkSession, folder: str) -> DataFrame:
     sql = sql_query(spark, "SELECT dx_hypertension, COUNT(*) AS n_sql FROM patients GROUP BY dx_hypertension", patients=clean_feed(spark, folder))
     out = agg.reconcile_counts(store, sql, "dx_hypertension", "n_store", "n_sql")
     return out.withColumn("dx_hypertension", F.col("dx_hypertension").cast("int"))
+
+
+def store_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """For each patient key held both in the store and in the feed, which values drifted.
+
+    The feed's first arrival per key is compared with the stored document on age, sex and every
+    flag (null equals null, NaN equals NaN). Columns: ``patient_id``, ``differs`` and
+    ``differing_columns``, the names that differ in table order, comma-joined ('' when none).
+    Both sides hold one row per key, so the join has no hot key.
+    """
+    docs = stored_documents(spark, folder)
+    compared = ["age", "sex", *flag_columns(docs)]
+    first = first_per_key(feed(spark, folder), KEY, list(ARRIVAL_ORDER)).select(
+        KEY, *[F.col(c).alias(f"__feed_{c}") for c in compared]
+    )
+    joined = docs.select(KEY, *compared).join(first, KEY, "inner")
+    names = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"__feed_{c}")), F.lit(c)) for c in compared])
+    )
+    return joined.select(KEY, (F.size(names) > 0).alias("differs"), F.array_join(names, ",").alias("differing_columns"))
