@@ -274,5 +274,17 @@ def materialize_files(files: DataFrame, folder: str, name_col: str = "file_name"
 
 
 def inferred_type_name(data_type: DataType) -> str:
-    """Short SQL name of a type inferred by the CSV reader."""
-    return {"integer": "int", "long": "bigint"}.get(data_type.typeName(), data_type.simpleString())
+    """The type rule's name for a type inferred by the CSV reader.
+
+    ``int`` and ``bigint`` for whole numbers within 32 and 64 bits, ``double`` for other numbers
+    (a whole number beyond 64 bits, inferred as a decimal, included) and ``string`` for anything
+    else, booleans and timestamps among them.
+    """
+    name = data_type.typeName()
+    if name == "integer":
+        return "int"
+    if name == "long":
+        return "bigint"
+    if name in ("double", "float", "decimal"):
+        return "double"
+    return "string"
