@@ -12,6 +12,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,14 +155,14 @@ def batch_of(key: str, n_batches: int) -> Column:
 
 
 def committed_batches(spark: SparkSession, path: str) -> set[int]:
-    """Batch numbers recorded as committed in a store's commit log."""
+    """Batch numbers recorded as committed in a store's commit log (none before the first commit)."""
     try:
-        rows = spark.read.schema("batch int, load_id string").json(f"{path}/{_COMMITS}").select("batch").distinct().collect()
-    except Exception as exc:  # the commit log does not exist before the first commit
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        log = spark.read.schema("batch int, load_id string").json(f"{path}/{_COMMITS}")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return set()
         raise
-    return {r["batch"] for r in rows}
+    return {r["batch"] for r in log.select("batch").distinct().collect()}
 
 
 def load_in_batches(
