@@ -15,7 +15,8 @@ from cohortkit.operators import aggregate as agg
 from cohortkit.operators import stats
 from cohortkit.operators.clean import filter_above
 from cohortkit.plans.sql_views import sql_query
-from cohortkit.plans.tables import clean_feed
+from cohortkit.operators.clean import clean_records as cl_clean
+from cohortkit.plans.tables import clean_feed, feed
 from cohortkit.schema import KEY, MAIN_FLAG_RATE_NAMES, MAIN_FLAGS, flag_columns
 
 # The SQL text that counts patients per hypertension value over the registered view.
@@ -24,7 +25,11 @@ HYPERTENSION_COUNT_SQL = "SELECT dx_hypertension, COUNT(*) AS count FROM patient
 
 def patients_over_50(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows with age strictly above 50 (no upper range check)."""
-    return filter_above(clean_feed(spark, folder), "age", 50)
+    # trunc(age) > 50 holds exactly when the raw age is at least 51, and filtering raw rows by
+    # age commutes with dropping copies (age is part of every row's identity), so the same
+    # condition on the raw column goes first, where Parquet can use it to skip row groups.
+    raw = feed(spark, folder).where(F.col("age") >= F.lit(51.0))
+    return filter_above(cl_clean(raw), "age", 50)
 
 
 def hypertension_counts(spark: SparkSession, folder: str) -> DataFrame:
