@@ -160,3 +160,15 @@ def test_csv_scan_na_reads_tokens_as_missing(spark):
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["double", "bigint", "string"]
     assert sorted(map(tuple, df.collect()), key=str) == sorted([(None, 1, "x"), (40.0, 2, None), (None, 3, None), (45.5, None, "y")], key=str)
     assert io_files.csv_scan(spark, folder).schema["v"].dataType.simpleString() == "string"
+
+
+def test_csv_scan_na_with_declared_schema(spark):
+    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+
+    folder = new_run_folder(spark, "test_na_schema")
+    files = spark.createDataFrame([("a.csv", "v,w,s\nNA,1.0,x\n40,#N/A,None\n")], "file_name string, content string")
+    materialize_files(files, folder)
+    schema = StructType([StructField("v", DoubleType()), StructField("w", IntegerType()), StructField("s", StringType())])
+    df = io_files.csv_scan_na(spark, folder, schema=schema)
+    assert df.schema == schema
+    assert sorted(map(tuple, df.collect()), key=str) == sorted([(None, 1, "x"), (40.0, None, None)], key=str)
