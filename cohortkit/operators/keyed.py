@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 _FIRST = "__first"
 _STORED_KEY = "__stored_key"
+_PROBE_KEY = "__probe_key"
 
 
 ROWS = "__rows"
@@ -57,6 +58,23 @@ def unstored(candidates: DataFrame, store: DataFrame, key: str) -> DataFrame:
     return candidates.join(taken, candidates[key].eqNullSafe(taken[_STORED_KEY]), "left_anti")
 
 
+def unstored_few(candidates: DataFrame, store: DataFrame, key: str, max_broadcast_keys: int) -> DataFrame:
+    """:func:`unstored` for a candidate set that is small next to the store, such as a micro-batch.
+
+    The candidates' keys are counted; when there are at most ``max_broadcast_keys`` of them they
+    are broadcast and the store's key column is semi-joined against them in place, so the store
+    is scanned without being shuffled and only the stored keys among the candidates meet the
+    anti join. Beyond the bound the same joins run as shuffle joins. ``candidates`` should be
+    persisted or staged by the caller, as it is read twice.
+    """
+    probe = candidates.select(F.col(key).alias(_PROBE_KEY))
+    if probe.count() <= max_broadcast_keys:
+        probe = F.broadcast(probe)
+    store_keys = store.select(F.col(key).alias(_STORED_KEY))
+    taken = store_keys.join(probe, store_keys[_STORED_KEY].eqNullSafe(probe[_PROBE_KEY]), "left_semi")
+    return candidates.join(taken, candidates[key].eqNullSafe(taken[_STORED_KEY]), "left_anti")
+
+
 def load_report_from_candidates(candidates: DataFrame, store: DataFrame, key: str) -> DataFrame:
     """The keyed-load report from :func:`first_per_key` output made with ``count_rows``."""
     per_key = candidates.select(key, ROWS).withColumnRenamed(ROWS, "__rows")

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from cohortkit.functions.columns import age_band, utc_date
-from cohortkit.operators.keyed import new_key_rows
+from cohortkit.operators.keyed import first_per_key, unstored_few
 from cohortkit.schema import LINE_KEY, MAIN_FLAG_SHORT_NAMES, MAIN_FLAGS
 from cohortkit.sources.extracts import parse_extracts, quarantined, typed_rows
 from cohortkit.sources.store import LOAD_COL
@@ -174,6 +174,7 @@ def keyed_ingest(
     key: str,
     order_by: Sequence[str],
     to_document: Callable[[DataFrame], DataFrame],
+    max_broadcast_keys: int = 1_000_000,
 ) -> StreamingQuery:
     """Insert streamed rows into a store under a unique key; stored documents never change.
 
@@ -181,13 +182,18 @@ def keyed_ingest(
     document holds its key. Each batch writes its inserts to the store folder
     ``load_id=stream-<batch id>``, replacing that folder when a batch is replayed, and the lookup
     of taken keys leaves that folder out, so a replay inserts exactly what the first attempt did.
+
+    A micro-batch holds few keys next to the store: when it has at most ``max_broadcast_keys``
+    distinct keys they are broadcast and the store is only scanned, not shuffled, per batch.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id:012d}"
         current = spark.read.parquet(store).where(F.col(LOAD_COL) != F.lit(tag)).drop(LOAD_COL)
-        inserts = to_document(new_key_rows(batch, current, key, order_by))
+        candidates = first_per_key(batch, key, order_by).persist()
+        inserts = to_document(unstored_few(candidates, current, key, max_broadcast_keys))
         inserts.write.mode("overwrite").parquet(f"{store}/{LOAD_COL}={tag}")
+        candidates.unpersist()
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 

@@ -6,8 +6,10 @@ import csv
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.operators import keyed
 from cohortkit.sources import files as io_files
 from cohortkit.sources import store as st
 from cohortkit.sources.extracts import (
@@ -76,6 +78,18 @@ def test_keyed_insert_skips_taken_and_repeated_keys(spark):
     assert st.unique_key_violations(st.documents(spark, path), "id").count() == 0
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [0, 1_000])
+def test_unstored_few_matches_brute_force(spark, max_broadcast_keys):
+    # Stored keys repeat and include null, as in an unkeyed store; candidates hold null and new keys.
+    store = spark.createDataFrame([(1,), (1,), (None,), (3,), (7,)], "id bigint")
+    candidates = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (9, "e")], "id bigint, tag string")
+    got = keyed.unstored_few(candidates, store, "id", max_broadcast_keys)
+    stored = {r.id for r in store.collect()}
+    expected = sorted(r.tag for r in candidates.collect() if r.id not in stored)
+    assert sorted(r.tag for r in got.collect()) == expected == ["b", "e"]
+    assert got.columns == candidates.columns
+
+
 def test_resumed_batch_load_equals_one_run(spark):
     feed = spark.createDataFrame(
         [(i % 37 if i % 11 else None, i, f"v{i}") for i in range(400)] + [(5, 1000, "late")], "id bigint, seq bigint, v string"
