@@ -30,7 +30,13 @@ BATCH_COL = "batch_id"
 DAY_MICROS = 86_400_000_000
 
 
-def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
+# Delivery files per micro-batch. Each micro-batch pays fixed planning and commit costs, so one
+# file per batch wastes a cluster; results do not depend on it (copies are removed exactly within
+# a batch, and a watermark only advances between batches, so larger batches never drop more).
+FILES_PER_TRIGGER = 64
+
+
+def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The feed files of a landing folder as a stream, oldest files first."""
     return (
         spark.readStream.schema(schema)
@@ -40,7 +46,7 @@ def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per
     )
 
 
-def extract_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def extract_stream(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Whole CSV extract files of a landing folder as a stream of (file_name, content)."""
     raw = (
         spark.readStream.format("text")

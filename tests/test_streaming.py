@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.schema import ARRIVAL_ORDER
@@ -48,28 +49,38 @@ def land(spark, landing, upto):
         os.utime(target + ".parquet", (1_600_000_000 + i, 1_600_000_000 + i))
 
 
-def two_runs(spark, start):
-    base = new_run_folder(spark, "test_stream")
-    landing = f"{base}/landing"
-    schema = spark.createDataFrame([], SCHEMA).schema
-    land(spark, landing, 2)
-    sf.run(start(sf.feed_stream(spark, landing, schema), base))
-    land(spark, landing, 3)
-    sf.run(start(sf.feed_stream(spark, landing, schema), base))
-    return base, schema
+# One delivery per micro-batch and the default batching must give the same results.
+@pytest.fixture(params=[1, sf.FILES_PER_TRIGGER], ids=["file-per-batch", "default-batching"])
+def files_per_trigger(request):
+    return request.param
+
+
+@pytest.fixture
+def two_runs(spark, files_per_trigger):
+    def run_twice(spark, start):
+        base = new_run_folder(spark, "test_stream")
+        landing = f"{base}/landing"
+        schema = spark.createDataFrame([], SCHEMA).schema
+        land(spark, landing, 2)
+        sf.run(start(sf.feed_stream(spark, landing, schema, files_per_trigger), base))
+        land(spark, landing, 3)
+        sf.run(start(sf.feed_stream(spark, landing, schema, files_per_trigger), base))
+        return base, schema
+
+    return run_twice
 
 
 def all_rows():
     return [r for rows in DELIVERIES for r in rows]
 
 
-def test_redelivery_dedup_after_restart(spark):
+def test_redelivery_dedup_after_restart(spark, two_runs):
     base, schema = two_runs(spark, lambda s, b: sf.dedup_redeliveries(s, f"{b}/out", f"{b}/ckpt"))
     got = sorted((r.source_file, r.line_no) for r in spark.read.schema(schema).parquet(f"{base}/out").collect())
     assert got == sorted({(r[7], r[8]) for r in all_rows()})
 
 
-def test_late_rows_go_to_quarantine(spark):
+def test_late_rows_go_to_quarantine(spark, two_runs):
     base, schema = two_runs(spark, lambda s, b: sf.split_late(s, f"{b}/main", f"{b}/late", f"{b}/ckpt"))
     late = sf.read_batches(spark, f"{base}/late", schema.add("delay_hours", "double")).collect()
     assert [(r.source_file, r.line_no, r.delay_hours) for r in late] == [("c.csv", 2, 50.0)]
@@ -77,19 +88,19 @@ def test_late_rows_go_to_quarantine(spark):
     assert main == len(all_rows()) - 1
 
 
-def test_daily_counts_skip_late_rows_and_copies(spark):
+def test_daily_counts_skip_late_rows_and_copies(spark, two_runs):
     base, _ = two_runs(spark, lambda s, b: sf.daily_case_counts(s, f"{b}/out", f"{b}/ckpt"))
     got = {r.day: (r.n_records, r.hypertension, r.obesity) for r in sf.read_daily_case_counts(spark, f"{base}/out").collect()}
     assert got == {dt.date(2025, 3, 1): (2, 1, 2), dt.date(2025, 3, 2): (2, 2, 2), dt.date(2025, 3, 3): (1, 1, 1)}
 
 
-def test_running_band_prevalence_covers_everything(spark):
+def test_running_band_prevalence_covers_everything(spark, two_runs):
     base, _ = two_runs(spark, lambda s, b: sf.running_band_prevalence(s, f"{b}/out", f"{b}/ckpt"))
     got = {r.age_group: (r.hypertension_rate, r.n) for r in spark.read.parquet(f"{base}/out").collect()}
     assert got == {"30-50": (1.0, 3), "70+": (1.0, 2), "Under 30": (1.0, 1)}
 
 
-def test_keyed_ingest_restart_inserts_each_key_once(spark):
+def test_keyed_ingest_restart_inserts_each_key_once(spark, two_runs):
     holder = {}
 
     def start(stream, base):
