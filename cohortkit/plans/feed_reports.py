@@ -206,6 +206,41 @@ def delivery_quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: rows, distinct lines, redelivered copies, line range, gaps and arrival span.
+
+    ``n_gap_lines`` counts line numbers missing between the file's first and last line, the lines
+    a delivery lost in the middle; a file cut short at its end needs the expected line count,
+    which the feed does not carry. Lines are counted per (file, line) first and summed per file,
+    so a file holding a large share of the feed is spread over many tasks in the first step and
+    reduced map-side in the second.
+    """
+    per_line = feed(spark, folder).groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    summary = per_line.groupBy("source_file").agg(
+        F.sum("rows").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        F.min("first_received").alias("first_received_at"),
+        F.max("last_received").alias("last_received_at"),
+    )
+    return summary.select(
+        "source_file",
+        "n_rows",
+        "n_lines",
+        (F.col("n_rows") - F.col("n_lines")).alias("n_copies"),
+        "first_line",
+        "last_line",
+        (F.col("last_line").cast("bigint") - F.col("first_line") + 1 - F.col("n_lines")).alias("n_gap_lines"),
+        "first_received_at",
+        "last_received_at",
+    )
+
+
 def patient_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     """The feed analysis as one long (section, item, value) report.
 

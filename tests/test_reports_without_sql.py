@@ -221,3 +221,18 @@ def test_delay_deciles_within_rank_error(spark):
         assert any(abs(d - r.delay_hours) < 1e-9 for d in delays)
         assert sum(d < r.delay_hours - 1e-9 for d in delays) / len(delays) <= r.p + 0.01
         assert sum(d <= r.delay_hours + 1e-9 for d in delays) / len(delays) >= r.p - 0.01
+
+
+def test_delivery_file_summary_finds_copies_and_gaps(spark):
+    import datetime as dt
+
+    from cohortkit.workspace import new_run_folder
+
+    t = dt.datetime(2025, 1, 1, 8, 0, 0)
+    later = t + dt.timedelta(hours=30)
+    # a.csv: lines 1, 2, 5 (3 and 4 missing), line 2 delivered twice; b.csv: one line, one copy.
+    rows = [("a.csv", 1, t), ("a.csv", 2, t), ("a.csv", 2, t), ("a.csv", 5, later), ("b.csv", 7, t), ("b.csv", 7, t)]
+    folder = new_run_folder(spark, "test_delivery_files")
+    spark.createDataFrame(rows, "source_file string, line_no int, received_at timestamp").write.parquet(f"{folder}/patient_rows.parquet")
+    got = {r.source_file: tuple(r)[1:] for r in feed_reports.delivery_file_summary(spark, folder).collect()}
+    assert got == {"a.csv": (4, 3, 1, 1, 5, 2, t, later), "b.csv": (2, 1, 1, 7, 7, 0, t, t)}
