@@ -53,8 +53,12 @@ def new_key_rows(feed: DataFrame, store: DataFrame, key: str, order_by: Sequence
 
 
 def unstored(candidates: DataFrame, store: DataFrame, key: str) -> DataFrame:
-    """The candidate rows whose key no stored document holds (null-safe)."""
-    taken = stored_keys(store, key)
+    """The candidate rows whose key no stored document holds (null-safe).
+
+    The store's keys are not made distinct first: repeated keys cannot change an anti join, so
+    that would only add an aggregate over the whole store.
+    """
+    taken = store.select(F.col(key).alias(_STORED_KEY))
     return candidates.join(taken, candidates[key].eqNullSafe(taken[_STORED_KEY]), "left_anti")
 
 
