@@ -1,0 +1,135 @@
+"""An n-gram model in a compact trie: Elias-Fano pointers, quantised probabilities, one mapped file.
+
+The trie has a level per order. A node holds one symbol, its quantised smoothed probability and its
+quantised back-off weight; the pointer to its successors in the next level is a monotone sequence in
+Elias-Fano form. A text is scored from left to right: the n-grams that end at a symbol are looked up
+only among the successors of those that end just before it.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+DISCOUNT = 0.5
+
+#: Symbols are numbers below 2**SYMBOL_BITS, and an n-gram's key is its symbols as one number.
+SYMBOL_BITS = 20
+
+
+def _pack(values: np.ndarray, bits: int) -> np.ndarray:
+    spread = (values[:, None] >> np.arange(bits, dtype=np.uint64)) & np.uint64(1)
+    return np.concatenate((np.packbits(spread.astype(np.uint8).ravel(), bitorder="little"), np.zeros(8, np.uint8)))
+
+
+class EliasFano:
+    """Random access to a monotone sequence kept in about two bits a value plus its low bits."""
+
+    _ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+    _SELECT = np.argsort(1 - _ONES, axis=1, kind="stable").astype(np.uint8)
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, bits: int):
+        self.low, self.high, self.bits = low, high, bits
+        self.before = np.concatenate(([0], np.cumsum(np.bitwise_count(high), dtype=np.int64)))
+        self.reads = np.ndarray((len(low) - 7,), "<u8", low, strides=(1,)) if bits else None
+
+    @staticmethod
+    def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        values = values.astype(np.uint64)
+        bits = max(0, int(values[-1] // np.uint64(len(values))).bit_length() - 1)
+        ones = (values >> np.uint64(bits)).astype(np.int64) + np.arange(len(values))
+        unary = np.zeros(int(ones[-1]) + 1, np.uint8)
+        unary[ones] = 1
+        return _pack(values, bits), np.packbits(unary, bitorder="little"), bits
+
+    def __getitem__(self, i: np.ndarray) -> np.ndarray:
+        byte = np.searchsorted(self.before, i, side="right") - 1
+        value = (byte * 8 + self._SELECT[self.high[byte], i - self.before[byte]] - i) << self.bits
+        if self.bits:
+            at = i * self.bits
+            value |= ((self.reads[at >> 3] >> (at & 7).astype(np.uint64)) & np.uint64((1 << self.bits) - 1)).astype(np.int64)
+        return value
+
+
+def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of one byte for ``values`` and what they stand for: even steps from least to largest."""
+    book = np.linspace(values.min(), values.max(), 256) if len(values) else np.zeros(256)
+    step = max(book[1] - book[0], 1e-300)
+    return np.rint((values - book[0]) / step).astype(np.uint8), book
+
+
+def build_levels(grams: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Arrays of the trie from the ``(keys, counts)`` of each order, keys sorted.
+
+    The first level must hold every symbol from 0 on, and each level the contexts of the next.
+    Probabilities discount each count and interpolate with the next lower order, which also gets
+    the share of the n-grams that were left out.
+    """
+    arrays, lower = {}, None
+    for m, (keys, counts) in enumerate(grams, 1):
+        if m == 1:
+            chance = counts / counts.sum()
+        else:
+            shorter, before = grams[m - 2]
+            parent = np.searchsorted(shorter, keys >> np.uint64(SYMBOL_BITS))
+            share = (counts - DISCOUNT) / before[parent]
+            rest = 1 - np.bincount(parent, share, len(shorter))
+            tail = keys & np.uint64((1 << SYMBOL_BITS * (m - 1)) - 1)
+            chance = share + rest[parent] * lower[np.searchsorted(shorter, tail)]
+            arrays[f"weight{m - 1}"], arrays[f"weight_book{m - 1}"] = _quantised(np.log10(np.maximum(rest, 1e-9)))
+            ends = np.searchsorted(parent, np.arange(len(shorter) + 1))
+            low, high, bits = EliasFano.encode(ends)
+            arrays |= {f"low{m - 1}": low, f"high{m - 1}": high, f"bits{m - 1}": np.array([bits])}
+        lower = chance
+        arrays[f"prob{m}"], arrays[f"prob_book{m}"] = _quantised(np.log10(chance))
+        arrays[f"symbol{m}"] = (keys & np.uint64((1 << SYMBOL_BITS) - 1)).astype(np.uint32)
+    return arrays
+
+
+def save(arrays: dict[str, np.ndarray], path: str) -> dict[str, tuple[str, int, int]]:
+    """Write all arrays to one file; returns where each is: ``(dtype, offset, length)``."""
+    where, at = {}, 0
+    with open(path, "wb") as out:
+        for name, a in arrays.items():
+            where[name] = (a.dtype.str, at, len(a))
+            at += out.write(a.tobytes())
+            at += out.write(b"\0" * (-at % 8))
+    return where
+
+
+class Trie:
+    """A saved trie, mapped into memory and shared by the processes of a machine."""
+
+    def __init__(self, path: str, where: dict[str, tuple[str, int, int]]):
+        a = {k: np.memmap(path, kind, "r", at, n) if n else np.zeros(0, kind) for k, (kind, at, n) in where.items()}
+        self.order = sum(k.startswith("symbol") for k in a)
+        self.a = a
+        self.children = {m: EliasFano(np.asarray(a[f"low{m}"]), np.asarray(a[f"high{m}"]), int(a[f"bits{m}"][0])) for m in range(1, self.order)}
+
+    def _successor(self, level: int, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Nodes of ``level`` that follow ``node`` with ``symbol``; -1 where there is none."""
+        symbols, out = self.a[f"symbol{level}"], np.full(len(node), -1)
+        some = np.flatnonzero(node >= 0)
+        low, end = self.children[level - 1][node[some]], self.children[level - 1][node[some] + 1]
+        some, low, end = some[low < end], low[low < end], end[low < end]
+        high, wanted = end, symbol[some]
+        while (open_ := low < high).any():
+            middle = (low + high) >> 1
+            less = open_ & (symbols[np.minimum(middle, len(symbols) - 1)] < wanted)
+            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        hit = low < end
+        hit[hit] = symbols[low[hit]] == wanted[hit]
+        out[some[hit]] = low[hit]
+        return out
+
+    def score(self, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """log10 probability of each symbol after those before it; ``first`` marks starts, which score 0."""
+        out = self.a["prob_book1"][self.a["prob1"][symbols]]
+        ends_at = symbols.astype(np.int64)
+        for m in range(2, self.order + 1):
+            context = np.concatenate(([-1], ends_at[:-1]))
+            context[first] = -1
+            ends_at = self._successor(m, context, symbols)
+            out = out + np.where(context >= 0, self.a[f"weight_book{m - 1}"][self.a[f"weight{m - 1}"][context]] if len(self.a[f"weight{m - 1}"]) else 0, 0)
+            hit = ends_at >= 0
+            out[hit] = self.a[f"prob_book{m}"][self.a[f"prob{m}"][ends_at[hit]]]
+        return np.where(first, 0.0, out)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, mixing, neardup, quality, sharding, topk
+from cohortkit.llm import decontamination, mixing, neardup, passages, quality, scoring, sharding, surrogates, topk
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return neardup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def passages_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words of 20-word passages that occur earlier."""
+    return passages.without_repeated_words(_table(spark, folder, "documents"))
+
+
+def byte_strings_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes of 100-byte strings that occur earlier."""
+    return passages.without_repeated_bytes(_table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by a model that never learns from a seventh of the ids."""
+    return scoring.language_scores(_table(spark, folder, "documents"), learn=_id_remainder(7) != 2)
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates.
+
+    The key comes from the setting ``cohortkit.surrogates.key``; without it, a fixed public one is
+    used, which is fit for tests only.
+    """
+    key = spark.conf.get("cohortkit.surrogates.key", "public test key").encode()
+    return surrogates.with_surrogates(_table(spark, folder, "documents"), key)
