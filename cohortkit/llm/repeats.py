@@ -7,8 +7,9 @@ among those of a window. Equal windows have the same anchor at the same place.
 
 1. Anchors that occur once are dropped. The rest carry a hash of their context, which is all the
    windows around them. Where a context occurs again, every window in it is a copy.
-2. An anchor with several contexts stands at the edge of a copied passage. Only there, and only for
-   the first place of each context, are windows compared one by one.
+2. An anchor with several contexts stands at the edge of a copied passage. Only there, only for the
+   first place of each context, and only if half a window beside the anchor occurs again, are windows
+   compared one by one.
 
 Every comparison is an aggregate that combines before the shuffle, or a join that Spark can split, so
 a passage that a third of all documents hold does not meet in one task. Hashes have 64 bits.
@@ -18,9 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,35 +31,46 @@ from cohortkit.llm.common import row_slices
 from cohortkit.workspace import new_run_folder
 
 STEP = 1 << 19
-_LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    h = a * _LEFT + (b ^ (b >> np.uint64(29))) * _RIGHT
-    return h ^ (h >> np.uint64(32))
-
-
-def _window(values: np.ndarray, length: int, join: Callable) -> np.ndarray:
-    """``join`` over every run of ``length`` values along the last axis, by doubling."""
-    out, done, rest, size = None, 0, length, 1
-    while rest:
-        if rest & 1:
-            part = values[..., done : values.shape[-1]]
-            n = values.shape[-1] + size - length
-            out = part[..., :n] if out is None else join(out[..., :n], part[..., :n])
-            done += size
-        rest >>= 1
-        if rest:
-            values = join(values[..., :-size], values[..., size:])
-            size *= 2
+_BASE = 0x9E3779B97F4A7C15
+_BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
+
+
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(size - 1, base, np.uint64))))
+
+
+class Hashes:
+    """Hashes of any runs of units, from running sums of the units' values times powers of a base."""
+
+    def __init__(self, units: np.ndarray):
+        values = _BYTE_VALUES[units] if units.dtype == np.uint8 else units
+        size = 1 << len(units).bit_length()
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * _powers(_BASE, size)[: len(units)])))
+        self.back = _powers(pow(_BASE, -1, 1 << 64), size)
+
+    def __call__(self, starts: np.ndarray | slice, length: int) -> np.ndarray:
+        """Hashes of the runs of ``length`` units at ``starts``; ``slice(None)`` means at all places."""
+        if isinstance(starts, slice):
+            n = len(self.sums) - length
+            h = (self.sums[length:] - self.sums[:n]) * self.back[:n]
+        else:
+            h = (self.sums[starts + length] - self.sums[starts]) * self.back[starts]
+        h ^= h >> np.uint64(31)
+        h *= np.uint64(0xC2B2AE3D27D4EB4F)
+        return h ^ (h >> np.uint64(29))
+
+
+def hashes_at(units: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the runs of ``length`` units at sorted ``starts``, a stretch of the text at a time."""
+    out = np.empty(len(starts), np.uint64)
+    for low in range(0, len(units), STEP):
+        a, b = np.searchsorted(starts, (low, low + STEP))
+        if a < b:
+            out[a:b] = Hashes(units[low : low + STEP + length])(starts[a:b] - low, length)
     return out
 
 
-def window_hashes(units: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` units along the last axis; equal runs have equal hashes."""
-    return _window(_mix(units.astype(np.uint64), np.full(1, length, np.uint64)), length, _mix)
-
-
 def _extremes(values: np.ndarray, length: int, pick: Callable) -> np.ndarray:
     size = 1 << (length.bit_length() - 1)
     reach = 1
@@ -88,17 +102,17 @@ class Copies:
             if high - low < self.length:
                 continue
             part, end = units[low:high], ends[low:high] - low
-            whole = window_hashes(part, self.length)
-            place = np.arange(len(whole))
-            inside = place + self.length <= end[: len(whole)]
-            hashes = window_hashes(part, self.anchor)
+            hash_of = Hashes(part)
+            hashes, windows = hash_of(slice(None), self.anchor), len(part) - self.length + 1
+            inside = np.arange(windows) + self.length <= end[:windows]
             least = np.where(inside, _extremes(hashes, self.slack + 1, np.minimum), np.uint64(0))
             edge = np.zeros(self.slack, np.uint64)
             chosen = _extremes(np.concatenate((edge, least, edge)), self.slack + 1, np.maximum) == hashes
             at = np.flatnonzero(chosen & (hashes > 0))
             at = at[(at + low >= start) & (at + low < start + STEP)]
             first, last = self.reach(at + low, ends[at + low], units=ends)
-            context = _mix(_mix(whole[first - low], whole[last - low]), ((at + low - first) * self.length + last - first).astype(np.uint64))
+            around = hash_of(first - low, self.length) * np.uint64(_BASE) + hash_of(last - low, self.length)
+            context = around * np.uint64(_BASE) + ((at + low - first) * self.length + last - first).astype(np.uint64)
             yield at + low, hashes[at], context
 
     def reach(self, at: np.ndarray, end: np.ndarray, units: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -124,10 +138,17 @@ class Copies:
         first, last = self.reach(at, np.full(len(at), len(units)))
         counts = last - first + 1
         starts = np.unique(np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
-        hashes = []
-        for part in np.split(starts, range(4096, len(starts), 4096)):
-            hashes.append(window_hashes(units[part[:, None] + np.arange(self.length)], self.length)[:, 0])
-        return starts, np.concatenate(hashes)
+        return starts, hashes_at(units, starts, self.length)
+
+    def halves(self, units: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of an anchor with half a window's rest after it, and of one with as much before it.
+
+        Every window around an anchor holds one of the two. Where neither occurs again, no window can.
+        """
+        rest = self.slack // 2
+        after, before = at[at + self.anchor + rest <= len(units)], at[at >= rest]
+        hashes = hashes_at(units, after, self.anchor + rest), ~hashes_at(units, before - rest, self.anchor + rest)
+        return np.concatenate((after, before)), np.concatenate(hashes)
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -136,6 +157,22 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    """``texts`` compressed, as they go through two or three joins."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([squeeze(x or b"") for x in batch.column("text").to_pylist()], pa.binary())], ["doc_id", "text"])
+
+    return texts.mapInArrow(pack, texts.schema)
+
+
+def _unpacked(column: pa.Array) -> Iterator[bytes]:
+    expand = zstandard.ZstdDecompressor().decompress
+    return (expand(x.as_py()) for x in column)
+
+
 def _lists(column: pa.Array) -> list[np.ndarray]:
     return [np.asarray(x, np.int64) if x else np.zeros(0, np.int64) for x in column.to_pylist()]
 
@@ -172,22 +209,30 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
         "copied_places",
     )
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, (text, at) in enumerate(zip(batch.column("text"), _lists(batch.column("edges")), strict=True)):
-                starts, hashes = search.edge_windows(search.units(text.as_py() or b""), at)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(np.full(len(starts), i))), pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64))], ["doc_id", "at", "window"])
+    packed = _packed(texts)
+
+    def places(measure: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], edges: DataFrame) -> DataFrame:
+        """``(doc_id, at, hash)`` for what ``measure`` finds around the edges of each text."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i, (text, at) in enumerate(zip(_unpacked(batch.column("text")), _lists(batch.column("edges")), strict=True)):
+                    starts, hashes = measure(search.units(text), np.sort(at))
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(np.full(len(starts), i))), pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64))], ["doc_id", "at", "hash"])
+
+        return packed.join(edges, "doc_id").mapInArrow(run, f"doc_id {id_type}, at int, hash long")
 
-    at_edges = texts.join(marks.where(F.size("edges") > 0).select("doc_id", "edges"), "doc_id")
-    windows = _written(at_edges.mapInArrow(edges, f"doc_id {id_type}, at int, window long"), "edge_windows")
-    earliest = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    starts = windows.join(earliest, "window").where(place != F.col("first")).groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+    halves = _written(places(search.halves, marks.where(F.size("edges") > 0).select("doc_id", "edges")), "edge_halves")
+    shared = halves.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    edges = halves.join(shared, "hash").groupBy("doc_id").agg(F.collect_set("at").alias("edges"))
+    windows = _written(places(search.edge_windows, edges), "edge_windows")
+    earliest = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    starts = windows.join(earliest, "hash").where(place != F.col("first")).groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, copies, single in zip(batch.column("text"), _lists(batch.column("copies")), _lists(batch.column("starts")), strict=True):
-                whole = text.as_py() or b""
+            for whole, copies, single in zip(_unpacked(batch.column("text")), _lists(batch.column("copies")), _lists(batch.column("starts")), strict=True):
                 n = len(search.units(whole)) if len(copies) + len(single) else 0
                 rows.append(describe(whole, search.covered(n, copies, single) if n else None))
             columns = [pa.array(x) for x in zip(*rows, strict=True)] if rows else []
@@ -196,4 +241,4 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
 
     names = [x.split()[0] for x in schema.split(", ")]
     all_marks = marks.select("doc_id", "copies").join(starts, "doc_id", "full")
-    return texts.join(all_marks, "doc_id", "left").select("doc_id", "text", "copies", "starts").mapInArrow(finish, f"doc_id {id_type}, {schema}")
+    return packed.join(all_marks, "doc_id", "left").select("doc_id", "text", "copies", "starts").mapInArrow(finish, f"doc_id {id_type}, {schema}")
