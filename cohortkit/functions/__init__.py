@@ -1,35 +1 @@
 """Column expressions: bands, intervals, readable labels, number text, JSON documents."""
-
-from cohortkit.functions.columns import (
-    AGE_BAND_BOUNDS,
-    AGE_BAND_LABELS,
-    AGE_INTERVAL_EDGES,
-    age_band,
-    count_label,
-    fixed_decimals,
-    interval_label,
-    json_document,
-    normalised_sex,
-    percent_label,
-    readable_label,
-    right_closed_interval,
-    utc_date,
-    utc_month,
-)
-
-__all__ = [
-    "AGE_BAND_BOUNDS",
-    "AGE_BAND_LABELS",
-    "AGE_INTERVAL_EDGES",
-    "age_band",
-    "count_label",
-    "fixed_decimals",
-    "interval_label",
-    "json_document",
-    "normalised_sex",
-    "percent_label",
-    "readable_label",
-    "right_closed_interval",
-    "utc_date",
-    "utc_month",
-]

@@ -324,7 +324,7 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     complete = ~_incomplete(df)
     counts = grouped.agg(
-        F.sum("__copies").cast("bigint").alias("n_raw"),
+        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("n_raw"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
         F.coalesce(F.sum(F.when(complete, F.col("__copies"))), F.lit(0)).cast("bigint").alias("n_complete"),
         F.count(F.when(complete, 1)).cast("bigint").alias("n_clean"),

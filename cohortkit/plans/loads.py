@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import json_document
+from cohortkit.operators.keyed import load_report
 from cohortkit.plans.tables import clean_feed, csv_extracts, feed, stored_documents
 from cohortkit.schema import ARRIVAL_ORDER, KEY, LINE_KEY, flag_columns
 from cohortkit.sources import files as io
@@ -68,9 +69,7 @@ def keyed_insert_into_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows offered, inserted, skipped, already stored and repeated in a keyed load of the feed."""
-    path, columns = _seeded_store(spark, folder, "keyed_load_report")
-    _load_id, report = st.insert_keyed(spark, feed(spark, folder), path, KEY, list(ARRIVAL_ORDER), feed_documents(columns), None)
-    return report
+    return load_report(feed(spark, folder), stored_documents(spark, folder), KEY)
 
 
 def resume_interrupted_store_load(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:

@@ -109,13 +109,20 @@ def field_values(record: Column | str, missing: Sequence[str] = MISSING_TOKENS)
     return F.transform(values, lambda v: F.when(~v.isin(tokens), v))
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_text(text: Column, data_type: DataType) -> Column:
     """A field's text as ``data_type``; null when it is not a number of that type.
 
+    Casts alone would also read ``45f`` or ``1d`` as numbers, so the text must look like one first.
+
     Integers may be written with a zero fraction (``1.0``). Text is read as double first, which
     accepts both forms without the exception that a failed integer cast raises internally;
     integers beyond double's exact range are read as decimals instead.
     """
+    if isinstance(data_type, (LongType, IntegerType, DoubleType)):
+        text = F.when(text.rlike(NUMBER), text)
     if isinstance(data_type, (LongType, IntegerType)):
         target = "bigint" if isinstance(data_type, LongType) else "int"
         as_double = text.try_cast("double")

@@ -143,15 +143,16 @@ def write_clustered(
 ) -> None:
     """Write Parquet with one folder per exact value of ``partition_by``, rows sorted by ``sort_by``.
 
-    Range partitioning on (partition value, sort keys) spreads a large value over several tasks,
-    so one hot value never lands in a single writer, and each file comes out sorted.
+    Range partitioning on (partition value, sort keys, row hash) spreads a large value over several
+    tasks, even where all its sort keys are equal, and each file comes out sorted. Only rows that are
+    equal in every column stay together.
     ``files_per_value`` fixes the number of range partitions (default: the shuffle partitions). The empty
     string gets its own folder (``EMPTY_PARTITION_VALUE``) instead of sharing the null folder;
     read the layout with :func:`read_clustered` to get the exact values back.
     """
     part = F.when(F.col(partition_by) == F.lit(""), F.lit(EMPTY_PARTITION_VALUE)).otherwise(F.col(partition_by))
     staged = df.withColumn(partition_by, part)
-    keys = [F.col(partition_by), *[F.col(c) for c in sort_by]]
+    keys = [F.col(partition_by), *[F.col(c) for c in sort_by], F.xxhash64(*df.columns)]
     # Without an explicit count the range partitions follow spark.sql.shuffle.partitions, sized
     # for the data by whoever runs the job, and adaptive execution can still merge small ones.
     staged = staged.repartitionByRange(files_per_value, *keys) if files_per_value else staged.repartitionByRange(*keys)

@@ -181,11 +181,14 @@ def load_in_batches(
     ``n_batches`` batches, so each key's fate is settled inside its own batch. Each batch is then
     written to its own folder, replacing any partial output of an earlier attempt, and recorded
     in the commit log. A run stops after ``max_batches`` batches if given; running again with the
-    same input skips committed batches and finishes the rest. Returns the number of batches left.
+    same input skips committed batches and finishes the rest. Once a load is complete, the next one
+    replaces it. Returns the number of batches left.
     """
     staging = f"{path}/{_STAGING}"
     done = committed_batches(spark, path)
-    if not done:
+    fresh = not done or len(done) >= n_batches
+    if fresh:
+        done = set()
         staged = first_per_key(feed, key, order_by).withColumn("batch", batch_of(key, n_batches))
         staged.write.mode("overwrite").partitionBy("batch").parquet(staging)
     pending = [b for b in range(n_batches) if b not in done]
@@ -198,7 +201,7 @@ def load_in_batches(
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)
         writer.parquet(f"{path}/{LOAD_COL}=batch-{b:05d}")
-        spark.createDataFrame([(b, run_id)], "batch int, load_id string").coalesce(1).write.mode("append").json(f"{path}/{_COMMITS}")
+        spark.createDataFrame([(b, run_id)], "batch int, load_id string").coalesce(1).write.mode("overwrite" if fresh and i == 0 else "append").json(f"{path}/{_COMMITS}")
     # Every batch is committed: check the finished store's key as building a unique index would.
     assert_unique_key(batched_store(spark, path), key)
     return 0

@@ -90,22 +90,29 @@ def is_late(max_delay_hours: float = 24.0):
     return (F.unix_micros("received_at") - F.unix_micros("recorded_at")) > F.lit(limit)
 
 
-def dedup_redeliveries(stream: DataFrame, output: str, checkpoint: str, watermark: str = "1 hour") -> StreamingQuery:
+def _write_new_lines(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write the lines of a micro-batch that no earlier one has written to ``path``; returns them.
+
+    Copies of a line share their ``received_at``, so only rows written for the delivery times of this
+    batch can hold one. No watermark is needed, and no line is lost however late its file comes.
+    """
+    times = batch.agg(F.min("received_at"), F.max("received_at")).first()
+    written = read_batches(batch.sparkSession, path, batch.schema)
+    earlier = written.where((F.col(BATCH_COL) < batch_id) & F.col("received_at").between(*[F.lit(t) for t in times])).select(*LINE_KEY)
+    _write_batch(batch.dropDuplicates([*LINE_KEY]).join(earlier, [*LINE_KEY], "left_anti").select(*batch.columns), path, batch_id)
+    return batch.sparkSession.read.schema(batch.schema).parquet(_batch_folder(path, batch_id))
+
+
+def dedup_redeliveries(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Drop lines whose (source_file, line_no) has already passed; write the rest once each.
 
-    Copies of a line are identical and arrive with the same ``received_at``, which is part of the
-    deduplication key, so the watermark on it bounds the state. The file sink commits each
-    micro-batch exactly once.
+    Read the result with :func:`read_batches`.
     """
-    deduped = stream.withWatermark("received_at", watermark).dropDuplicates([*LINE_KEY, "received_at"])
-    return (
-        deduped.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _write_new_lines(batch, output, batch_id)
+
+    return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def split_late(stream: DataFrame, on_time: str, quarantine: str, checkpoint: str, max_delay_hours: float = 24.0) -> StreamingQuery:
@@ -125,24 +132,22 @@ def split_late(stream: DataFrame, on_time: str, quarantine: str, checkpoint: str
 def daily_case_counts(stream: DataFrame, output: str, checkpoint: str, max_delay_hours: float = 24.0) -> StreamingQuery:
     """Per day recorded: records and new cases of the four main diagnoses, late rows excluded.
 
-    Late rows are filtered out, then copies are dropped by a deduplication whose state is bounded
-    by a watermark of ``max_delay_hours`` on ``recorded_at``: an on-time row is never older than
-    that watermark, so once it passes a day's end no more rows for the day can come and the day
-    is final. Each micro-batch writes its per-day partial counts; :func:`read_daily_case_counts`
-    adds them up.
+    Late rows are filtered out and copies dropped by comparison with the lines counted before, which
+    are kept in ``<output>_lines``. A record dated in the future therefore affects its own day only.
+    A day is final once deliveries are ``max_delay_hours`` past its end. Each micro-batch writes its
+    per-day partial counts; :func:`read_daily_case_counts` adds them up.
     """
-    hours = f"{int(max_delay_hours * 3600)} seconds"
-    on_time = stream.where(~is_late(max_delay_hours)).withWatermark("recorded_at", hours)
-    deduped = on_time.dropDuplicates([*LINE_KEY, "recorded_at"])
+    on_time = stream.where(~is_late(max_delay_hours)).select(*LINE_KEY, "received_at", "recorded_at", *MAIN_FLAGS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(utc_date("recorded_at").alias("day")).agg(
+        lines = _write_new_lines(batch, f"{output}_lines", batch_id)
+        partial = lines.groupBy(utc_date("recorded_at").alias("day")).agg(
             F.count(F.lit(1)).alias("n_records"),
             *[F.sum(F.col(f).cast("bigint")).alias(MAIN_FLAG_SHORT_NAMES[f]) for f in MAIN_FLAGS],
         )
         _write_batch(partial, output, batch_id)
 
-    return deduped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+    return on_time.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
 
 
 DAILY_SCHEMA = StructType(

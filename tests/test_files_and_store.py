@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from cohortkit.operators import keyed
 from cohortkit.sources import files as io_files
@@ -17,6 +18,7 @@ from cohortkit.sources.extracts import (
     malformed_records,
     materialize_files,
     parse_extracts,
+    parse_text,
     quarantined,
     typed_rows,
 )
@@ -186,3 +188,25 @@ def test_csv_scan_na_with_declared_schema(spark):
     df = io_files.csv_scan_na(spark, folder, schema=schema)
     assert df.schema == schema
     assert sorted(map(tuple, df.collect()), key=str) == sorted([(None, 1, "x"), (40.0, None, None)], key=str)
+
+
+def test_clustered_write_splits_one_hot_pair(spark):
+    df = spark.range(4000).select(F.col("id"), F.lit("F").alias("sex"), F.lit(47.0).alias("age"))
+    path = new_run_folder(spark, "test_clustered_hot")
+    io_files.write_clustered(df, path, "sex", ["age"], files_per_value=4)
+    assert len(spark.read.parquet(path).inputFiles()) > 1 and spark.read.parquet(path).count() == 4000
+
+
+def test_batched_load_continues_or_starts_anew(spark):
+    path, schema = new_run_folder(spark, "test_batched_reload"), "k long, at long"
+    first, second = (spark.createDataFrame([(k, 1) for k in keys], schema) for keys in ((1, 2, 3), (7, 8)))
+    assert st.load_in_batches(spark, first, path, "k", ["at"], 2, max_batches=1) == 1
+    assert st.load_in_batches(spark, first, path, "k", ["at"], 2) == 0
+    assert st.load_in_batches(spark, second, path, "k", ["at"], 2) == 0
+    assert sorted(r.k for r in st.batched_store(spark, path).collect()) == [7, 8]
+
+
+def test_text_that_only_starts_like_a_number_is_none(spark):
+    texts = ["45", " 45.0 ", "45f", "1d", "1e1", "x", None]
+    row = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_text(F.col("t"), LongType()).alias("n"), parse_text(F.col("t"), DoubleType()).alias("d")).collect()
+    assert [r.n for r in row] == [45, 45, None, None, 10, None, None] and [r.d for r in row] == [45.0, 45.0, None, None, 10.0, None, None]

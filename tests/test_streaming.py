@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.schema import ARRIVAL_ORDER
+from cohortkit.schema import ARRIVAL_ORDER, MAIN_FLAGS
 from cohortkit.sources import store as st
 from cohortkit.streaming import feed as sf
 from cohortkit.workspace import new_run_folder
@@ -76,7 +76,7 @@ def all_rows():
 
 def test_redelivery_dedup_after_restart(spark, two_runs):
     base, schema = two_runs(spark, lambda s, b: sf.dedup_redeliveries(s, f"{b}/out", f"{b}/ckpt"))
-    got = sorted((r.source_file, r.line_no) for r in spark.read.schema(schema).parquet(f"{base}/out").collect())
+    got = sorted((r.source_file, r.line_no) for r in sf.read_batches(spark, f"{base}/out", schema).collect())
     assert got == sorted({(r[7], r[8]) for r in all_rows()})
 
 
@@ -116,3 +116,18 @@ def test_keyed_ingest_restart_inserts_each_key_once(spark, two_runs):
     docs = sorted((r.patient_id, r.source_file) for r in st.documents(spark, holder["store"]).collect() if r.patient_id is not None)
     assert docs == [(1, "a.csv"), (2, "a.csv"), (3, "b.csv"), (4, "stored")]
     assert st.documents(spark, holder["store"]).where(F.col("patient_id").isNull()).count() == 1
+
+
+def test_rows_dated_ahead_and_files_delivered_late_lose_nothing(spark):
+    schema = "source_file string, line_no int, recorded_at timestamp, received_at timestamp, " + ", ".join(f"{c} int" for c in MAIN_FLAGS)
+    day = dt.datetime(2025, 3, 10, 12)
+    made_up = [("a", 1, day, day), ("a", 2, day + dt.timedelta(days=365), day), ("b", 1, day, day + dt.timedelta(hours=2)), ("late", 1, day - dt.timedelta(days=5), day - dt.timedelta(days=5)), ("a", 1, day, day)]
+    base = new_run_folder(spark, "test_stream_order")
+    for i, row in enumerate(made_up):
+        spark.createDataFrame([(*row, *[1] * len(MAIN_FLAGS))], schema).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        stream = lambda: sf.feed_stream(spark, f"{base}/landing", spark.createDataFrame([], schema).schema, 1)
+        if i >= 2:
+            sf.run(sf.dedup_redeliveries(stream(), f"{base}/out", f"{base}/ckpt"))
+            sf.run(sf.daily_case_counts(stream(), f"{base}/days", f"{base}/ckpt_days"))
+    assert spark.read.parquet(f"{base}/out").count() == 4
+    assert sorted(r.n_records for r in sf.read_daily_case_counts(spark, f"{base}/days").collect()) == [1, 1, 2]
