@@ -7,11 +7,14 @@ among those of a window. Equal windows have the same anchor at the same place.
 
 1. Anchors that occur once are dropped. The rest carry a hash of their context, which is all the
    windows around them. Where a context occurs again, every window in it is a copy.
-2. An anchor with several contexts stands at the edge of a copied passage. Only there, only for the
-   first place of each context, and only if half a window beside the anchor occurs again, are windows
-   compared one by one.
-
-Every comparison is an aggregate that combines before the shuffle, or a join that Spark can split, so
+2. An anchor with several contexts stands at the edge of a copied passage. Only there, and only for the
+   first place of each context, are windows compared one by one. Every window around an anchor holds
+   one of two strings of half its length; where neither occurs again, no window does. The text
+   around strings that do occur again is grouped by string, and each task compares the windows in its groups.
+3. A string with very many places would overfill its task. Its windows are compared by an aggregate
+   over all tasks instead.
+
+All other comparisons are aggregates that combine before the shuffle, or joins that Spark can split, so
 a passage that a third of all documents hold does not meet in one task. Hashes have 64 bits.
 """
 
@@ -23,6 +26,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +35,9 @@ from cohortkit.llm.common import row_slices
 from cohortkit.workspace import new_run_folder
 
 STEP = 1 << 19
+
+#: Most places of one string whose surroundings a single task compares.
+MOST_PLACES = 5000
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 
@@ -125,30 +132,74 @@ class Copies:
                 first[other] = np.searchsorted(units, end[other], side="left")
         return first, last
 
-    def covered(self, n: int, copies: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Mask of the units of a text of ``n`` that copied contexts or single copied windows cover."""
+    @property
+    def half(self) -> int:
+        """Length of the strings of which every window around an anchor holds one."""
+        return self.anchor + self.slack // 2
+
+    def covered(self, n: int, copies: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+        """Mask of the units of a text of ``n`` that copied contexts, or windows that start in ``ranges``, cover."""
         first, last = self.reach(copies, np.full(len(copies), n))
         change = np.zeros(n + 1, np.int64)
-        np.add.at(change, np.concatenate((first, starts)), 1)
-        np.add.at(change, np.concatenate((last, starts)) + self.length, -1)
+        np.add.at(change, np.concatenate((first, ranges[:, 0])), 1)
+        np.add.at(change, np.concatenate((last, ranges[:, 1])) + self.length, -1)
         return np.cumsum(change[:-1]) > 0
 
-    def edge_windows(self, units: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of all windows around the anchors at ``at``, each once."""
-        first, last = self.reach(at, np.full(len(at), len(units)))
-        counts = last - first + 1
+    def halves(self, units: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of the half-length strings that start or end with the anchors at ``at``."""
+        starts = np.unique(np.concatenate((at, at - self.slack // 2)))
+        starts = starts[(starts >= 0) & (starts + self.half <= len(units))]
+        return starts, hashes_at(units, starts, self.half)
+
+    def windows(self, units: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of all windows that hold a half-length string at ``at``, each once."""
+        first, last = np.maximum(0, at + self.half - self.length), np.minimum(at, len(units) - self.length)
+        counts = np.maximum(0, last - first + 1)
         starts = np.unique(np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
         return starts, hashes_at(units, starts, self.length)
 
-    def halves(self, units: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of an anchor with half a window's rest after it, and of one with as much before it.
+    def surroundings(self, units: np.ndarray, at: np.ndarray) -> list[bytes]:
+        """The units of all windows that hold a half-length string at ``at``."""
+        return [units[max(0, x + self.half - self.length) : x + self.length].tobytes() for x in at.tolist()]
 
-        Every window around an anchor holds one of the two. Where neither occurs again, no window can.
+    def copied_ranges(self, groups: np.ndarray, at: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows in ``around`` that an earlier row of the same group holds at the same distance from ``at``.
+
+        Returns the row, first start and last start of every run of such windows.
         """
-        rest = self.slack // 2
-        after, before = at[at + self.anchor + rest <= len(units)], at[at >= rest]
-        hashes = hashes_at(units, after, self.anchor + rest), ~hashes_at(units, before - rest, self.anchor + rest)
-        return np.concatenate((after, before)), np.concatenate(hashes)
+        units = np.frombuffer(b"".join(around), self.units(b"").dtype)
+        sizes = np.array([len(x) for x in around]) // units.itemsize
+        ends = np.cumsum(sizes)
+        if len(units) < self.length:
+            return (np.zeros(0, np.int64),) * 3
+        hashes = Hashes(units)(slice(None), self.length)
+        row = np.repeat(np.arange(len(at)), sizes)[: len(hashes)]
+        place = np.flatnonzero(np.arange(len(hashes)) + self.length <= ends[row])
+        row = row[place]
+        start = np.maximum(0, at + self.half - self.length)[row] + place - (ends - sizes)[row]
+        base = np.uint64(_BASE)
+        keys = (hashes[place] * base + groups.view(np.uint64)[row]) * base + (at[row] - start).astype(np.uint64)
+        copied = np.ones(len(keys), bool)
+        copied[np.unique(keys, return_index=True)[1]] = False
+        row, start = row[copied], start[copied]
+        breaks = np.flatnonzero((np.diff(row) != 0) | (np.diff(start) != 1)) + 1
+        first = np.concatenate((np.zeros(min(1, len(row)), np.int64), breaks))
+        last = np.append(first[1:], len(row))[: len(first)] - 1
+        return row[first], start[first], start[last]
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``column`` anew, so that rows of equal value stay together."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()[0]
+            values = rows.column(column).to_numpy()
+            cut = int(np.searchsorted(values, values[-1]))
+            if cut:
+                yield rows.slice(0, cut)
+            rest = [rows.slice(cut)]
+    yield from rest
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -173,6 +224,11 @@ def _unpacked(column: pa.Array) -> Iterator[bytes]:
     return (expand(x.as_py()) for x in column)
 
 
+def rows_of(ids: pa.Array, rows: np.ndarray, columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """A batch of ``columns``, each row with the ``doc_id`` of the row of ``ids`` it comes from."""
+    return pa.RecordBatch.from_pydict({"doc_id": ids.take(pa.array(rows)), **columns})
+
+
 def _lists(column: pa.Array) -> list[np.ndarray]:
     return [np.asarray(x, np.int64) if x else np.zeros(0, np.int64) for x in column.to_pylist()]
 
@@ -195,7 +251,7 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
             for at, anchor, context in search.anchors(flat, ends):
                 row = np.searchsorted(np.cumsum(sizes), at, side="right")
                 place = at - (np.cumsum(sizes) - sizes)[row]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(place.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64))], ["doc_id", "at", "anchor", "context"])
+                yield rows_of(batch.column("doc_id"), row, {"at": place.astype(np.int32), "anchor": anchor.view(np.int64), "context": context.view(np.int64)})
 
     found = texts.where("doc_id is not null").mapInArrow(find, f"doc_id {id_type}, at int, anchor long, context long")
     again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
@@ -211,30 +267,50 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
 
     packed = _packed(texts)
 
-    def places(measure: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], edges: DataFrame) -> DataFrame:
-        """``(doc_id, at, hash)`` for what ``measure`` finds around the edges of each text."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i, (text, at) in enumerate(zip(_unpacked(batch.column("text")), _lists(batch.column("edges")), strict=True)):
-                    starts, hashes = measure(search.units(text), np.sort(at))
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(np.full(len(starts), i))), pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64))], ["doc_id", "at", "hash"])
+    def find_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (text, at) in enumerate(zip(_unpacked(batch.column("text")), _lists(batch.column("edges")), strict=True)):
+                starts, hashes = search.halves(search.units(text), at)
+                yield rows_of(batch.column("doc_id"), np.full(len(starts), i), {"at": starts.astype(np.int32), "hash": hashes.view(np.int64)})
 
-        return packed.join(edges, "doc_id").mapInArrow(run, f"doc_id {id_type}, at int, hash long")
+    edges = marks.where(F.size("edges") > 0).select("doc_id", "edges")
+    halves = _written(packed.join(edges, "doc_id").mapInArrow(find_halves, f"doc_id {id_type}, at int, hash long"), "edge_halves")
+    shared = halves.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash", (F.col("n") > MOST_PLACES).cast("long").alias("hot"))
+    shared_halves = halves.join(shared, "hash").groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("at", "hash", "hot"))).alias("edges"))
 
-    halves = _written(places(search.halves, marks.where(F.size("edges") > 0).select("doc_id", "edges")), "edge_halves")
-    shared = halves.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    edges = halves.join(shared, "hash").groupBy("doc_id").agg(F.collect_set("at").alias("edges"))
-    windows = _written(places(search.edge_windows, edges), "edge_windows")
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (text, flat) in enumerate(zip(_unpacked(batch.column("text")), _lists(batch.column("edges")), strict=True)):
+                units, (at, groups, hot) = search.units(text), flat.reshape(-1, 3).T
+                starts, hashes = search.windows(units, at[hot == 1])
+                around = search.surroundings(units, at[hot == 0])
+                places, keys = np.concatenate((at[hot == 0], starts)), np.concatenate((groups[hot == 0], hashes.view(np.int64)))
+                texts = pa.array(around + [None] * len(starts), pa.binary())
+                yield rows_of(batch.column("doc_id"), np.full(len(places), i), {"at": places.astype(np.int32), "hash": keys, "around": texts})
+
+    around = _written(packed.join(shared_halves, "doc_id").mapInArrow(surround, f"doc_id {id_type}, at int, hash long, around binary"), "edge_surroundings")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches, "hash"):
+            ids, at, groups = batch.column("doc_id"), batch.column("at").to_numpy().astype(np.int64), batch.column("hash").to_numpy()
+            repeated = np.append(False, (np.diff(at) == 0) & (np.diff(groups) == 0) & pc.equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False))
+            once = np.flatnonzero(~repeated)
+            row, first, last = search.copied_ranges(groups[once], at[once], batch.column("around").take(pa.array(once)).to_pylist())
+            yield rows_of(ids, once[row], {"first": first.astype(np.int32), "last": last.astype(np.int32)})
+
+    in_groups = around.where("around is not null").repartition("hash").sortWithinPartitions("hash", "doc_id", "at")
+    windows = around.where("around is null")
     earliest = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    starts = windows.join(earliest, "hash").where(place != F.col("first")).groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+    single = windows.join(earliest, "hash").where(place != F.col("first")).select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
+    ranges = in_groups.mapInArrow(compare, f"doc_id {id_type}, first int, last int").union(single)
+    starts = ranges.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("first", "last"))).alias("starts"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for whole, copies, single in zip(_unpacked(batch.column("text")), _lists(batch.column("copies")), _lists(batch.column("starts")), strict=True):
                 n = len(search.units(whole)) if len(copies) + len(single) else 0
-                rows.append(describe(whole, search.covered(n, copies, single) if n else None))
+                rows.append(describe(whole, search.covered(n, copies, single.reshape(-1, 2)) if n else None))
             columns = [pa.array(x) for x in zip(*rows, strict=True)] if rows else []
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *names])

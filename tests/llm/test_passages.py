@@ -43,10 +43,11 @@ def corpus(seed):
     return rows
 
 
-@pytest.mark.parametrize("step", [50, 1 << 19])
-def test_words_and_bytes_against_all_windows(spark, monkeypatch, step):
+@pytest.mark.parametrize(("step", "most_places"), [(50, 5000), (1 << 19, 5000), (1 << 19, 3), (1 << 19, 0)])
+def test_words_and_bytes_against_all_windows(spark, monkeypatch, step, most_places):
     monkeypatch.setattr(repeats, "STEP", step)
-    rows = corpus(step)
+    monkeypatch.setattr(repeats, "MOST_PLACES", most_places)
+    rows = corpus(step + most_places)
     frame = spark.createDataFrame([(i, t, 0, 0) for i, t in rows], SCHEMA)
     got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in without_repeated_words(frame, 8).collect()}
     want = expected(rows, lambda b: b.split(), 8, b" ".join)
