@@ -114,3 +114,20 @@ def _report(per_key: DataFrame, store: DataFrame, key: str) -> DataFrame:
         "n_existing",
         "n_repeated",
     )
+
+
+def newest_per_key(documents: DataFrame, records: DataFrame, key: str, date: str, doc_id: str, arrival: str) -> DataFrame:
+    """The newest version per ``key`` among stored documents and records with the same columns.
+
+    On equal dates a document beats a record, the greater ``doc_id`` beats other documents and the
+    last ``arrival`` beats other records. ``change`` is ``kept`` for a document, ``updated`` for a
+    record that replaces one and ``inserted`` for a new key.
+    """
+    stored = documents.withColumns({"__stored": F.lit(True), arrival: F.lit(None).cast(records.schema[arrival].dataType)})
+    versions = stored.unionByName(records.withColumn("__stored", F.lit(False)))
+    rank = F.struct(date, "__stored", F.when(F.col("__stored"), F.col(doc_id)), arrival)
+    newest = versions.groupBy(key).agg(
+        F.max_by(F.struct(*[c for c in versions.columns if c != key]), rank).alias("v"), F.max("__stored").alias("known")
+    )
+    change = F.when(F.col("v.__stored"), "kept").when(F.col("known"), "updated").otherwise("inserted")
+    return newest.select(*[F.col(c) if c == key else F.col(f"v.{c}") for c in documents.columns], change.alias("change"))

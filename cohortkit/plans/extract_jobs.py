@@ -11,13 +11,19 @@ from cohortkit.schema import KEY, flag_columns
 from cohortkit.sources import files as io
 from cohortkit.sources import store as st
 from cohortkit.sources.extracts import (
+    column_profile,
     declared_schema,
     first_header,
+    header_line,
     inferred_type_name,
     malformed_records,
     materialize_files,
     parse_extracts,
+    raw_fields,
+    text_table,
     typed_rows,
+    unquote,
+    with_inferred_types,
     write_parsed,
 )
 from cohortkit.workspace import new_run_folder
@@ -78,6 +84,20 @@ def csv_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     return nulls.select(F.inline(entries))
 
 
+def csv_extract_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every extract column, with missing-value tokens as missing and types inferred.
+
+    The parsed records are written as text once, and again as a table with the inferred types.
+    """
+    base = new_run_folder(spark, "csv_extract_profile")
+    files = csv_extracts(spark, folder)
+    header = F.transform(raw_fields(header_line("content")), unquote)
+    names = sorted(r["name"] for r in files.select(F.explode(header).alias("name")).distinct().collect())
+    text_table(files, names).write.parquet(f"{base}/text")
+    with_inferred_types(spark.read.parquet(f"{base}/text")).write.parquet(f"{base}/typed")
+    return column_profile(spark.read.parquet(f"{base}/typed"))
+
+
 def reload_store_from_csv_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the extracts, empty a store and load it under a unique patient key, first record kept.
 

@@ -6,11 +6,13 @@ fresh one per run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import json_document
-from cohortkit.operators.keyed import load_report
+from cohortkit.operators.keyed import load_report, newest_per_key
 from cohortkit.plans.tables import clean_feed, csv_extracts, feed, stored_documents
 from cohortkit.schema import ARRIVAL_ORDER, KEY, LINE_KEY, flag_columns
 from cohortkit.sources import files as io
@@ -29,10 +31,10 @@ def feed_documents(store_columns: list[str]):
     produces the same id; its load time is the time of the load.
     """
 
-    def convert(rows: DataFrame) -> DataFrame:
+    def convert(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         doc_id = F.substring(F.sha2(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in LINE_KEY]), 256), 1, 24)
         values = {"doc_id": doc_id, "loaded_at": F.current_timestamp()}
-        return rows.select(*[values[c].alias(c) if c in values else F.col(c) for c in store_columns])
+        return rows.select(*[values[c].alias(c) if c in values else F.col(c) for c in store_columns], *keep)
 
     return convert
 
@@ -72,6 +74,21 @@ def keyed_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return load_report(feed(spark, folder), stored_documents(spark, folder), KEY)
 
 
+def refresh_store_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace each stored document by the patient's newest record and add new patients.
+
+    The refreshed store is written with a report of the documents kept, updated and inserted.
+    """
+    path = new_run_folder(spark, "refresh_store_from_feed")
+    documents = stored_documents(spark, folder)
+    records = feed_documents(documents.columns)(feed(spark, folder).withColumn("arrival", F.struct(*ARRIVAL_ORDER)), keep=["arrival", "recorded_at"])
+    newest = newest_per_key(documents, records.withColumn("loaded_at", F.col("recorded_at")).drop("recorded_at"), KEY, "loaded_at", "doc_id", "arrival")
+    st.create_store(newest, path)
+    docs = st.documents(spark, path)
+    docs.groupBy("change").count().coalesce(1).write.json(f"{path}/_reports/changes")
+    return _stored_output(docs.withColumnRenamed("loaded_at", "as_of"), ["as_of", "change"])
+
+
 def resume_interrupted_store_load(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
     """A batched keyed reload that is stopped halfway and then rerun to completion."""
     path = new_run_folder(spark, "resume_interrupted_store_load")

@@ -1,6 +1,7 @@
 """Reading the input tables from a folder of Parquet tables.
 
 A folder holds one ``<name>.parquet`` per table: ``patient_rows`` (the record feed),
+``feed_file_manifest`` (the files the feed's sender says it sent),
 ``patient_documents`` (the document store as it stands) and ``patient_csv_files`` (raw CSV
 extracts with their whole text).
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.operators.clean import clean_records
 
 FEED = "patient_rows"
+MANIFEST = "feed_file_manifest"
 STORE = "patient_documents"
 EXTRACTS = "patient_csv_files"
 
@@ -26,6 +28,11 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, FEED)
 
 
+def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The sender's list of feed files: ``file_name`` and ``line_count``."""
+    return table(spark, folder, MANIFEST)
+
+
 def clean_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The record feed after the standard cleaning (see ``operators.clean.clean_records``)."""
     return clean_records(feed(spark, folder))

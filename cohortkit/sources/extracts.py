@@ -70,22 +70,22 @@ def spread_files(files: DataFrame, min_partitions: int | None = None) -> DataFra
 
 
 def split_records(files: DataFrame, name_col: str = "file_name", content_col: str = "content", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per data record: ``name_col``, ``record_no`` (from 1), ``n_header``, ``record``.
+    """One row per data record: ``name_col``, ``record_no`` (from 1), ``header``, ``n_header``, ``record``.
 
-    ``record`` is the raw record text without its line ending; ``n_header`` is the number of
-    fields in the file's header line. Columns named in ``keep`` are carried along. The header is
-    measured once per file, before the records are exploded, and the file text is not carried
+    ``record`` is the raw record text without its line ending; ``header`` holds the column names of
+    the file's header line and ``n_header`` their number. Columns named in ``keep`` are carried along. The header is
+    read once per file, before the records are exploded, and the file text is not carried
     past the explode.
     """
     per_file = spread_files(files.select(name_col, *keep, content_col)).select(
         name_col,
         *keep,
-        F.size(F.split(header_line(content_col), ",", -1)).alias("n_header"),
+        F.transform(raw_fields(header_line(content_col)), unquote).alias("header"),
         F.regexp_extract_all(F.col(content_col), F.lit(RECORD_PATTERN), 0).alias("__records"),
     )
-    exploded = per_file.select(name_col, *keep, "n_header", F.posexplode("__records").alias("record_no", "record"))
+    exploded = per_file.select(name_col, *keep, "header", F.posexplode("__records").alias("record_no", "record"))
     return exploded.where(F.col("record_no") > 0).select(
-        name_col, *keep, F.col("record_no").cast("int").alias("record_no"), "n_header", "record"
+        name_col, *keep, F.col("record_no").cast("int").alias("record_no"), "header", F.size("header").alias("n_header"), "record"
     )
 
 
@@ -140,25 +140,28 @@ def parse_text(text: Column, data_type: DataType) -> Column:
 def parse_records(records: DataFrame, schema: StructType, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Type the records of :func:`split_records` under ``schema``.
 
-    Adds one column per schema field, ``n_fields`` and ``problem``: null for a good record,
-    ``field count`` when the record does not have as many fields as the schema (or its file's
-    header), ``unparsable`` when a numeric field holds text that is not a number of its type.
+    Fields are found by their names in the file's own header, in whatever order it has them. Adds
+    one column per schema field, ``n_fields`` and ``problem``: null for a good record, ``header`` when
+    the file's header does not name every field of the schema, ``field count`` when the record does
+    not have as many fields as the schema (or its file's header), ``unparsable`` when a numeric field holds text that is not a number of its type.
     """
     with_fields = records.withColumn("__values", field_values("record", missing))
     with_fields = with_fields.withColumn("n_fields", F.size("__values").cast("int"))
     expected = len(schema.fields)
     count_ok = (F.col("n_fields") == F.lit(expected)) & (F.col("n_header") == F.lit(expected))
-    # Typed values are read only from records of the right length.
-    typed = with_fields.select(
-        "*",
-        *[F.when(count_ok, parse_text(F.get(F.col("__values"), i), f.dataType)).alias(f.name) for i, f in enumerate(schema.fields)],
-    )
+    names = schema.fieldNames()
+    header_ok = F.size(F.array_intersect("header", F.array(*[F.lit(n) for n in names]))) == expected
+    # Values in the schema's order; most files have it already. Read only from records of the right length.
+    by_name = F.array(*[F.get("__values", F.array_position("header", n).cast("int") - 1) for n in names])
+    in_order = F.col("header") == F.array(*[F.lit(n) for n in names])
+    with_fields = with_fields.withColumn("__values", F.when(count_ok & header_ok, F.when(in_order, F.col("__values")).otherwise(by_name)))
+    typed = with_fields.select("*", *[parse_text(F.get("__values", F.lit(i)), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
     any_bad = F.lit(False)
     for i, f in enumerate(schema.fields):
         if not isinstance(f.dataType, StringType):
             any_bad = any_bad | (F.get(F.col("__values"), i).isNotNull() & F.col(f.name).isNull())
-    problem = F.when(~count_ok, F.lit("field count")).when(any_bad, F.lit("unparsable"))
-    return typed.withColumn("problem", problem).drop("__values")
+    problem = F.when(~count_ok, F.lit("field count")).when(~header_ok, F.lit("header")).when(any_bad, F.lit("unparsable"))
+    return typed.withColumn("problem", problem).drop("__values", "header")
 
 
 STATUS_COL = "status"
@@ -210,21 +213,6 @@ def write_parsed(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
     parsed.write.mode(mode).partitionBy(STATUS_COL).parquet(path)
 
 
-def ingest_extracts(
-    files: DataFrame,
-    schema: StructType,
-    name_col: str = "file_name",
-    content_col: str = "content",
-    keep: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Parse extracts into lazy (typed rows, quarantine); each evaluation parses the records.
-
-    Use for small inputs or persisted ones; for a large ingest write :func:`parse_extracts` once.
-    """
-    parsed = parse_extracts(files, schema, name_col, content_col, keep)
-    return typed_rows(parsed, schema, name_col, keep), quarantined(parsed, name_col, keep)
-
-
 def malformed_records(files: DataFrame, name_col: str = "file_name", content_col: str = "content") -> DataFrame:
     """Records whose field count differs from their file's header: file, position, count, text."""
     records = split_records(files, name_col, content_col)
@@ -240,6 +228,67 @@ def first_header(files: DataFrame, content_col: str = "content") -> list[str]:
     return row[0]["h"].split(",")
 
 
+#: Text that readers with missing-value detection take for a missing value (exact case).
+READER_MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def text_table(files: DataFrame, names: Sequence[str], missing: Sequence[str] = READER_MISSING_TOKENS) -> DataFrame:
+    """All records as text columns ``names``, found by each file's own header.
+
+    Missing-value tokens and fields that a record or its file lacks are null; surplus fields are ignored.
+    """
+    records = split_records(files).select("header", field_values("record", missing).alias("values"))
+    return records.select(*[F.get("values", F.nullif(F.array_position("header", n), F.lit(0)).cast("int") - 1).alias(n) for n in names])
+
+
+def with_inferred_types(text: DataFrame) -> DataFrame:
+    """Text columns cast to bigint if all values are 64-bit integers, to double if all are numbers.
+
+    A column without values becomes double; the others stay text. ``text`` is read once to decide.
+    """
+
+    def wholes(c: str) -> Column:
+        return F.when(F.col(c).rlike(r"^\s*[+-]?\d+\s*$"), F.col(c).try_cast("bigint"))
+
+    found = text.agg(
+        *[F.struct(F.count(c).alias("n"), F.count(wholes(c)).alias("whole"), F.count_if(F.col(c).rlike(NUMBER)).alias("number")).alias(c) for c in text.columns]
+    ).collect()[0]
+    kinds = ["bigint" if 0 < f["n"] == f["whole"] else "double" if f["n"] == f["number"] else "string" for f in found]
+    return text.select(*[F.col(c).try_cast(k).alias(c) for c, k in zip(text.columns, kinds, strict=True)])
+
+
+def column_profile(table: DataFrame) -> DataFrame:
+    """Type, missing and distinct values, and for numbers range and mean, of every column.
+
+    Equal values are counted together before the columns are summed up, so frequent ones cost little.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in table.schema.fields}
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(kind).alias("inferred_type"),
+                (F.col(c) if kind == "bigint" else F.lit(None).cast("bigint")).alias("whole"),
+                (F.lit(None) if kind == "string" else F.col(c)).cast("double").alias("number"),
+                (F.col(c) if kind == "string" else F.lit(None).cast("string")).alias("text"),
+            )
+            for c, kind in kinds.items()
+        ]
+    )
+    values = table.select(F.inline(cells)).groupBy("column_name", "inferred_type", "whole", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    known = F.coalesce("text", F.col("number").cast("string")).isNotNull()
+    return values.groupBy("column_name", "inferred_type").agg(
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("n_missing"),
+        F.count_if(known).alias("n_distinct"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        F.try_divide(F.sum(F.col("number") * F.col("n")), F.sum(F.when(F.col("number").isNotNull(), F.col("n")))).alias("mean_value"),
+    )
+
+
 def write_files(files: DataFrame, folder: str, name_col: str = "file_name", content_col: str = "content") -> DataFrame:
     """Write each row's content byte for byte as the file ``folder/<name>``.
 

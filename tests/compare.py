@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("patient_rows", "patient_documents", "patient_csv_files")
+TABLES = ("patient_rows", "feed_file_manifest", "patient_documents", "patient_csv_files")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -13,6 +13,7 @@ import pytest
 
 from cohortkit.plans import clean_reports, extract_jobs, feed_reports, loads, models
 from cohortkit.plans.tables import clean_feed, csv_extracts, feed
+from cohortkit.sources import extracts
 
 TOKENS = {"", "NA", "null", "NULL", "N/A", "n/a", "NaN", "#N/A", "None"}
 
@@ -236,3 +237,36 @@ def test_delivery_file_summary_finds_copies_and_gaps(spark):
     spark.createDataFrame(rows, "source_file string, line_no int, received_at timestamp").write.parquet(f"{folder}/patient_rows.parquet")
     got = {r.source_file: tuple(r)[1:] for r in feed_reports.delivery_file_summary(spark, folder).collect()}
     assert got == {"a.csv": (4, 3, 1, 1, 5, 2, t, later), "b.csv": (2, 1, 1, 7, 7, 0, t, t)}
+
+
+def test_extract_fields_follow_their_own_header(spark):
+    schema = extracts.declared_schema(["patient_id", "age", "sex"])
+    # Made-up extracts: one in the usual order, one reordered, one with a wrong header.
+    texts = {"a": "patient_id,age,sex\n1,50,F\n2,45f,M\n", "b": 'sex,"patient_id",age\nM,3,60\n', "c": "patient_id,years,sex\n4,70,F\n"}
+    files = spark.createDataFrame(list(texts.items()), "file_name string, content string")
+    got = {(r.file_name, r.record_no): (r.patient_id, r.age, r.sex, r.problem) for r in extracts.parse_extracts(files, schema).collect()}
+    assert got[("a", 1)] == (1, 50.0, "F", None)
+    assert got[("a", 2)][3] == "unparsable"
+    assert got[("b", 1)] == (3, 60.0, "M", None)
+    assert got[("c", 1)] == (None, None, None, "header")
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_extract_profile(spark, dataset):
+    columns = {}
+    for _, _, header, recs in brute_records(spark, folder(dataset)):
+        for rec in recs:
+            for name, v in zip(header, rec + [""] * len(header)):
+                columns.setdefault(name, []).append(None if v in extracts.READER_MISSING_TOKENS else v)
+    got = {r.column_name: r for r in extract_jobs.csv_extract_profile(spark, folder(dataset)).collect()}
+    assert got.keys() == columns.keys()
+    for name, values in columns.items():
+        known, r = [v for v in values if v is not None], got[name]
+        kind = next(
+            k for k, p in (("bigint", r"[+-]?\d+"), ("double", r"[+-]?\d+(\.\d*)?"), ("string", r"(?s).*")) if all(re.fullmatch(p, v) for v in known)
+        )
+        if kind != "string":
+            known = [float(v) for v in known]
+            assert (r.min_value, r.max_value) == (min(known), max(known))
+            assert r.mean_value == pytest.approx(sum(known) / len(known))
+        assert (r.inferred_type, r.n_missing, r.n_distinct) == (kind, len(values) - len(known), len(set(known)))
