@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType, IntegralType
 
 from cohortkit.operators.aggregate import usable
 from cohortkit.operators.small import broadcast_bounded
+from cohortkit.workspace import new_run_folder
 
 FREQ = "__freq"
 
@@ -34,10 +35,12 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
 
     Bin ``b`` covers ``[lo + b*w, lo + (b+1)*w)`` with ``w = (hi - lo) / bins``; the last bin also
     holds ``hi``. A constant column is widened by 0.5 each way. Every bin is returned, empty ones
-    with ``n = 0``; the counts sum to the number of usable values. The bounds are computed once as
-    a scalar subquery and reach every task as constants.
+    with ``n = 0``; the counts sum to the number of usable values. The rows per value are counted
+    once and written to the shared folder; bounds and counts are both read from there.
     """
-    freq = value_frequencies(df, [], column).withColumn("__v", F.col(column).cast("double"))
+    path = new_run_folder(df.sparkSession, "value_frequencies")
+    value_frequencies(df, [], column).select(F.col(column).cast("double").alias("__v"), FREQ).write.parquet(path)
+    freq = df.sparkSession.read.parquet(path)
     bounds = freq.agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"))
     bounds = bounds.select(
         F.struct(

@@ -18,6 +18,7 @@ from cohortkit.plans.sql_views import sql_query
 from cohortkit.operators.clean import clean_records as cl_clean
 from cohortkit.plans.tables import clean_feed, feed
 from cohortkit.schema import KEY, MAIN_FLAG_RATE_NAMES, MAIN_FLAGS, flag_columns
+from cohortkit.workspace import new_run_folder
 
 # The SQL text that counts patients per hypertension value over the registered view.
 HYPERTENSION_COUNT_SQL = "SELECT dx_hypertension, COUNT(*) AS count FROM patients GROUP BY dx_hypertension"
@@ -132,8 +133,13 @@ def age_box_by_hypertension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean rows whose age lies beyond the whiskers of their hypertension group."""
-    return stats.box_outliers(clean_feed(spark, folder), "dx_hypertension", "age")
+    """Clean rows whose age lies beyond the whiskers of their hypertension group.
+
+    The clean rows are written once; whiskers and outliers are both read from there.
+    """
+    path = new_run_folder(spark, "age_box_outliers")
+    clean_feed(spark, folder).write.parquet(path)
+    return stats.box_outliers(spark.read.parquet(path), "dx_hypertension", "age")
 
 
 def age_flag_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -245,9 +245,9 @@ def patient_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     """The feed analysis as one long (section, item, value) report.
 
     Row count, mean age, rows per sex, the ten most common diagnoses, hypertension rate per age
-    band and the pairwise diagnosis correlations. The first three sections share one aggregate
-    (its exchange is reused), so the feed is scanned four times, each scan reading only the
-    columns its section needs.
+    band and the pairwise diagnosis correlations. Row count, mean age and the most common
+    diagnoses come from one aggregate, so the feed is scanned four times, each scan reading only
+    the columns its section needs.
     """
     df = feed(spark, folder)
 
@@ -261,17 +261,22 @@ def patient_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(agg.usable("age")).alias("__mean"),
         *[agg.total(f).alias(f) for f in flags],
     )
-    total = rows("total", F.lit(""), F.col("__n"), overall)
-    mean = rows("mean_age", F.lit(""), F.col("__mean"), overall)
+
+    def entry(section: str, item: Column, value: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), item.alias("item"), value.cast("double").alias("value"))
+
+    # Sorted by descending total, missing totals last, then by name.
+    ranked = F.array_sort(F.array(*[F.struct(F.isnull(f).alias("missing"), (-F.col(f)).alias("down"), F.lit(f).alias("flag")) for f in flags]))
+    top = F.transform(F.slice(ranked, 1, 10), lambda x: entry("top_diseases", x["flag"], -x["down"]))
+    first = F.array(entry("total", F.lit(""), F.col("__n")), entry("mean_age", F.lit(""), F.col("__mean")))
+    totals = overall.select(F.inline(F.concat(first, top)))
+    totals = totals.withColumn("item", F.when(F.col("section") == "top_diseases", readable_label("item")).otherwise(F.col("item")))
     sex = rows("sex", F.col("sex"), F.col("n"), agg.count_by(df, ["sex"], "n"))
-    totals = agg.unpivot_row(overall.select(*flags), flags, "__flag", "n")
-    ranked = reshape.top_k(totals, "n", 10, ["__flag"])
-    top = rows("top_diseases", readable_label(F.col("__flag")), F.col("n"), ranked)
     banded = agg.rate_by(df.withColumn("age_group", age_band("age")), ["age_group"], "dx_hypertension", "rate")
     band = rows("age_band", F.col("age_group"), F.col("rate"), banded)
     pairs = stats.correlation_pairs(df, flag_columns(df), null_as_zero=True)
     corr = rows("corr", F.concat_ws("|", "col_a", "col_b"), F.col("r"), pairs)
-    return total.unionByName(mean).unionByName(sex).unionByName(top).unionByName(band).unionByName(corr)
+    return totals.unionByName(sex).unionByName(band).unionByName(corr)
 
 
 def preview_first_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,25 +322,20 @@ def clean_records(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows each cleaning step keeps, and how many patient keys still repeat.
 
-    One aggregate groups the feed by every column (counting copies); the row counts and the key
-    counts are both derived from it, and its shuffle is computed once for both.
+    The feed is grouped by every column (counting copies), the groups by patient key, and the keys
+    are summed up: rows with all their columns are read and shuffled once.
     """
     df = feed(spark, folder)
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     complete = ~_incomplete(df)
-    counts = grouped.agg(
-        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("n_raw"),
-        F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
-        F.coalesce(F.sum(F.when(complete, F.col("__copies"))), F.lit(0)).cast("bigint").alias("n_complete"),
-        F.count(F.when(complete, 1)).cast("bigint").alias("n_clean"),
-    )
-    keys = grouped.where(complete).groupBy(KEY).agg(F.count(F.lit(1)).alias("__k"))
-    key_counts = keys.select(
-        F.struct(
-            F.count(F.lit(1)).cast("bigint").alias("n_clean_keys"),
-            F.count(F.when(F.col("__k") > 1, 1)).cast("bigint").alias("n_repeat_keys"),
-        ).alias("k")
+    keys = grouped.groupBy(KEY).agg(
+        F.sum("copies").alias("n_raw"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.sum(F.when(complete, F.col("copies"))).alias("n_complete"),
+        F.count(F.when(complete, 1)).alias("n_clean"),
     )
-    return counts.withColumn("__k", key_counts.select("k").scalar()).select(
-        "n_raw", "n_distinct", "n_complete", "n_clean", "__k.n_clean_keys", "__k.n_repeat_keys"
+    return keys.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_raw", "n_distinct", "n_complete", "n_clean")],
+        F.count(F.when(F.col("n_clean") > 0, 1)).alias("n_clean_keys"),
+        F.count(F.when(F.col("n_clean") > 1, 1)).alias("n_repeat_keys"),
     )

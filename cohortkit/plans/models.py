@@ -1,13 +1,11 @@
 """Risk models over clean rows, scored on held-out rows.
 
 Rows whose line number is divisible by 5 are held out for testing; the others train the model.
-The test AUC is logged and also returned by the ``*_with_auc`` variants.
+The test AUC is saved in the ``report`` folder beside the scores, and also returned by the ``*_with_auc`` variants.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from cohortkit.plans.tables import clean_feed
 from cohortkit.schema import LINE_KEY, flag_columns
 from cohortkit.workspace import new_run_folder
 
-log = logging.getLogger(__name__)
-
 HOLDOUT_EVERY = 5
 
 
@@ -36,7 +32,7 @@ def risk_model_with_auc(spark: SparkSession, folder: str, label: str) -> tuple[D
     scores.write.parquet(f"{base}/scores")
     written = spark.read.parquet(f"{base}/scores")
     auc = area_under_roc(written, "score", label)
-    log.info("risk model for %s: test AUC %.4f", label, auc)
+    spark.createDataFrame([(label, float(auc))], "label string, test_auc double").write.json(f"{base}/report")
     return written.select(*LINE_KEY, "score"), auc
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,7 @@ from cohortkit.operators.keyed import first_per_key
 from cohortkit.plans.tables import clean_feed, feed, stored_documents
 from cohortkit.schema import ARRIVAL_ORDER, KEY, flag_columns
 from cohortkit.sources.store import group_documents, store_mean, unique_key_violations
-
-log = logging.getLogger(__name__)
+from cohortkit.workspace import new_run_folder
 
 
 def store_patient_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,30 +42,27 @@ def store_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = stored_documents(spark, folder)
     overall = docs.agg(F.count(F.lit(1)).alias("n"), store_mean("age").alias("m"))
-    total = overall.select(F.lit("total").alias("metric"), F.lit(None).cast("string").alias("grp"), F.col("n").cast("double").alias("value"))
-    mean = overall.select(F.lit("mean_age").alias("metric"), F.lit(None).cast("string").alias("grp"), F.col("m").cast("double").alias("value"))
+    none = F.lit(None).cast("string")
+    entries = [F.struct(F.lit(m).alias("metric"), none.alias("grp"), F.col(c).cast("double").alias("value")) for m, c in (("total", "n"), ("mean_age", "m"))]
     by_sex = agg.count_by(docs, ["sex"], "n").select(
         F.lit("by_sex").alias("metric"), F.col("sex").alias("grp"), F.col("n").cast("double").alias("value")
     )
-    return total.unionByName(mean).unionByName(by_sex)
+    return overall.select(F.inline(F.array(*entries))).unionByName(by_sex)
 
 
 def store_unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Patient keys held by more than one document; an empty result confirms the key.
 
-    Whether the check passed is logged when the job is built (one bounded lookup).
+    A report in the job's folder says whether the check passed and how many keys break it.
     """
-    violations = unique_key_violations(stored_documents(spark, folder), KEY)
-    passed = not violations.limit(1).collect()
-    log.info("unique key check on %s: %s", KEY, "passed" if passed else "failed")
+    path = new_run_folder(spark, "store_unique_key_check")
+    unique_key_violations(stored_documents(spark, folder), KEY).write.parquet(f"{path}/violations")
+    violations = spark.read.parquet(f"{path}/violations")
+    report = violations.agg(F.lit(KEY).alias("key"), (F.count(F.lit(1)) == 0).alias("passed"), F.count(F.lit(1)).alias("n_violations"))
+    report.write.json(f"{path}/report")
     return violations
 
 
-def unique_key_check_passed(spark: SparkSession, folder: str) -> bool:
-    """Whether the store holds each patient key at most once."""
-    return not store_unique_key_check(spark, folder).limit(1).collect()
-
-
 def engine_agreement_check(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per hypertension value in the store against clean rows per value by SQL.
 

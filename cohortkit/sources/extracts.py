@@ -8,6 +8,7 @@ breaks. A record ends at LF or CRLF outside quotes; blank lines hold no record.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -289,6 +290,21 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def file_system_uri(folder: str, local: bool) -> str:
+    """The folder's address as Arrow's file systems take it.
+
+    A folder without a scheme is on one machine's disk, which only a ``local`` session shares.
+    """
+    scheme, colon, rest = folder.partition(":")
+    if not colon:
+        if not local:
+            raise ValueError(f"name the file system of {folder!r}, such as hdfs:// or s3a://")
+        return "file://" + os.path.abspath(folder)
+    if scheme == "file":
+        return "file:///" + rest.lstrip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}"
+
+
 def write_files(files: DataFrame, folder: str, name_col: str = "file_name", content_col: str = "content") -> DataFrame:
     """Write each row's content byte for byte as the file ``folder/<name>``.
 
@@ -297,17 +313,14 @@ def write_files(files: DataFrame, folder: str, name_col: str = "file_name", cont
     File names must be plain names, without folders.
     """
 
+    uri = file_system_uri(folder, files.sparkSession.sparkContext.master.startswith("local"))
+
     def write(batches):
         # Self-contained so that executors need only pandas and pyarrow, not this package.
         import pandas as pd
         import pyarrow.fs as pafs
 
-        if folder.startswith("file:"):
-            fs, root = pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
-        elif "://" not in folder:
-            fs, root = pafs.LocalFileSystem(), folder
-        else:
-            fs, root = pafs.FileSystem.from_uri(folder)
+        fs, root = pafs.FileSystem.from_uri(uri)
         fs.create_dir(root, recursive=True)
         for pdf in batches:
             sizes = []

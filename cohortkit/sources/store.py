@@ -13,16 +13,15 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.aggregate import count_by, usable
 from cohortkit.operators.keyed import ROWS, first_per_key, load_report_from_candidates, unstored
+from cohortkit.workspace import new_run_folder
 
 LOAD_COL = "load_id"
 _COMMITS = "_commits"
-_STAGING = "_staging"
-_INSERT_STAGING = "_insert_staging"
 _REPORTS = "_reports"
 
 
@@ -119,7 +118,7 @@ def insert_keyed(
     load_id = new_load_id()
     # The feed is reduced once to its first arrival per key (with the rows per key) and staged;
     # the report and the inserts are both read from that staged table.
-    staging = f"{path}/{_INSERT_STAGING}/{load_id}"
+    staging = new_run_folder(spark, "keyed_insert")
     first_per_key(feed, key, order_by, count_rows=True).write.parquet(staging)
     candidates = spark.read.parquet(staging)
     current = documents(spark, path)
@@ -154,15 +153,17 @@ def batch_of(key: str, n_batches: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_batches)).cast("int")
 
 
-def committed_batches(spark: SparkSession, path: str) -> set[int]:
-    """Batch numbers recorded as committed in a store's commit log (none before the first commit)."""
+_COMMIT_SCHEMA = "batch int, load_id string, input string, staging string"
+
+
+def committed_batches(spark: SparkSession, path: str) -> list[Row]:
+    """The commit log of a store's current batched load (empty before the first commit)."""
     try:
-        log = spark.read.schema("batch int, load_id string").json(f"{path}/{_COMMITS}")
+        return spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/{_COMMITS}").collect()
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
-            return set()
+            return []
         raise
-    return {r["batch"] for r in log.select("batch").distinct().collect()}
 
 
 def load_in_batches(
@@ -174,23 +175,25 @@ def load_in_batches(
     n_batches: int = 16,
     max_batches: int | None = None,
     max_rows_per_file: int | None = 500,
+    input_name: str = "feed",
 ) -> int:
     """Reload a store under a unique key in committed batches that survive a stop.
 
-    The first arrival per key is computed once and staged, split by a hash of the key into
-    ``n_batches`` batches, so each key's fate is settled inside its own batch. Each batch is then
-    written to its own folder, replacing any partial output of an earlier attempt, and recorded
+    The first arrival per key is computed once and staged in the shared folder, split by a hash of the
+    key into ``n_batches`` batches, so each key's fate is settled inside its own batch. Each batch is
+    then written to its own folder, replacing any partial output of an earlier attempt, and recorded
     in the commit log. A run stops after ``max_batches`` batches if given; running again with the
-    same input skips committed batches and finishes the rest. Once a load is complete, the next one
-    replaces it. Returns the number of batches left.
+    same ``input_name`` skips committed batches and finishes the rest. Another name, or a load after a
+    complete one, starts anew and replaces the store. Returns the number of batches left.
     """
-    staging = f"{path}/{_STAGING}"
-    done = committed_batches(spark, path)
+    log = [r for r in committed_batches(spark, path) if r["input"] == input_name]
+    done = {r["batch"] for r in log}
     fresh = not done or len(done) >= n_batches
+    staging = new_run_folder(spark, "batched_load") if fresh else log[0]["staging"]
     if fresh:
         done = set()
         staged = first_per_key(feed, key, order_by).withColumn("batch", batch_of(key, n_batches))
-        staged.write.mode("overwrite").partitionBy("batch").parquet(staging)
+        staged.write.partitionBy("batch").parquet(staging)
     pending = [b for b in range(n_batches) if b not in done]
     run_id = new_load_id()
     for i, b in enumerate(pending):
@@ -201,12 +204,13 @@ def load_in_batches(
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)
         writer.parquet(f"{path}/{LOAD_COL}=batch-{b:05d}")
-        spark.createDataFrame([(b, run_id)], "batch int, load_id string").coalesce(1).write.mode("overwrite" if fresh and i == 0 else "append").json(f"{path}/{_COMMITS}")
+        spark.createDataFrame([(b, run_id, input_name, staging)], _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite" if fresh and i == 0 else "append").json(f"{path}/{_COMMITS}")
     # Every batch is committed: check the finished store's key as building a unique index would.
     assert_unique_key(batched_store(spark, path), key)
     return 0
 
 
 def batched_store(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a store written by :func:`load_in_batches`."""
-    return spark.read.option("basePath", path).parquet(f"{path}/{LOAD_COL}=*").drop(LOAD_COL)
+    """Documents that the current load of :func:`load_in_batches` has committed."""
+    folders = [f"{path}/{LOAD_COL}=batch-{r['batch']:05d}" for r in committed_batches(spark, path)]
+    return spark.read.parquet(*folders)

@@ -36,14 +36,12 @@ DAY_MICROS = 86_400_000_000
 FILES_PER_TRIGGER = 64
 
 
-def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The feed files of a landing folder as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """The feed files of a landing folder as a stream, oldest files first; ``None`` takes all that are there at once."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
 def extract_stream(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:

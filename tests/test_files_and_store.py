@@ -15,6 +15,7 @@ from cohortkit.sources import files as io_files
 from cohortkit.sources import store as st
 from cohortkit.sources.extracts import (
     declared_schema,
+    file_system_uri,
     malformed_records,
     materialize_files,
     parse_extracts,
@@ -210,3 +211,22 @@ def test_text_that_only_starts_like_a_number_is_none(spark):
     texts = ["45", " 45.0 ", "45f", "1d", "1e1", "x", None]
     row = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_text(F.col("t"), LongType()).alias("n"), parse_text(F.col("t"), DoubleType()).alias("d")).collect()
     assert [r.n for r in row] == [45, 45, None, None, 10, None, None] and [r.d for r in row] == [45.0, 45.0, None, None, 10.0, None, None]
+
+
+def test_batched_load_of_another_input_starts_anew(spark, tmp_path):
+    path = str(tmp_path / "store")
+    first = spark.createDataFrame([(k, 0) for k in range(20)], "k int, at int")
+    second = spark.createDataFrame([(k, 0) for k in range(100, 130)], "k int, at int")
+    assert st.load_in_batches(spark, first, path, "k", ["at"], 4, max_batches=3, input_name="first") == 1
+    assert st.load_in_batches(spark, second, path, "k", ["at"], 2, input_name="second") == 0
+    assert sorted(r.k for r in st.batched_store(spark, path).collect()) == list(range(100, 130))
+    assert not [f for f in os.listdir(path) if "staging" in f]
+
+
+def test_extract_folders_on_cluster_file_systems():
+    assert file_system_uri("s3a://bucket/x", local=False) == "s3://bucket/x"
+    assert file_system_uri("hdfs://host:8020/x", local=False) == "hdfs://host:8020/x"
+    assert file_system_uri("file:/tmp/x", local=False) == "file:///tmp/x"
+    assert file_system_uri("/tmp/x", local=True) == "file:///tmp/x"
+    with pytest.raises(ValueError):
+        file_system_uri("/tmp/x", local=False)

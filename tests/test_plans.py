@@ -59,3 +59,8 @@ def test_cleaning_shuffles_once_and_filters_before_it(spark, where):
     assert text.count("Exchange hashpartitioning") == 1
     before_shuffle = text.split("Exchange hashpartitioning")[1]
     assert "atleastnnonnulls" in before_shuffle
+
+
+@pytest.mark.parametrize(("name", "scans"), [("cleaning_report", 1), ("patient_analysis_report", 4)])
+def test_reports_read_the_feed_as_often_as_they_say(spark, where, name, scans):
+    assert plan_text(getattr(feed_reports, name)(spark, where)).count("FileScan parquet") == scans
