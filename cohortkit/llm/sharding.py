@@ -112,8 +112,10 @@ def sharded_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     by one: the places of a doc_id are handed to its rows in order. Columns of these names that
     ``docs`` already has are replaced.
     """
-    key, nth = unused_name(docs, "shard_key"), unused_name(docs, "shard_nth")
+    docs = docs.drop("shard", "slot")
+    key, nth, place = (unused_name(docs, x) for x in ("shard_key", "shard_nth", "shard_place"))
     places = balanced_shards(docs, shards)
-    places = places.select(F.col("doc_id").alias(key), F.row_number().over(Window.partitionBy("doc_id").orderBy("shard", "slot")).alias("place_nth"), "shard", "slot")
-    rows = docs.drop("shard", "slot").withColumn(nth, F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-    return rows.join(places, rows["doc_id"].eqNullSafe(places[key]) & (rows[nth] == places["place_nth"])).drop(key, nth, "place_nth")
+    in_order = F.row_number().over(Window.partitionBy("doc_id").orderBy("shard", "slot"))
+    places = places.select(F.col("doc_id").alias(key), in_order.alias(place), "shard", "slot")
+    rows = docs.withColumn(nth, F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+    return rows.join(places, rows["doc_id"].eqNullSafe(places[key]) & (rows[nth] == places[place])).drop(key, nth, place)
