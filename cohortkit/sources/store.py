@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.aggregate import count_by, usable
 from cohortkit.operators.keyed import ROWS, first_per_key, load_report_from_candidates, unstored
-from cohortkit.workspace import new_run_folder
+from cohortkit.workspace import new_run_folder, staged
 
 LOAD_COL = "load_id"
 _COMMITS = "_commits"
@@ -118,14 +118,12 @@ def insert_keyed(
     load_id = new_load_id()
     # The feed is reduced once to its first arrival per key (with the rows per key) and staged;
     # the report and the inserts are both read from that staged table.
-    staging = new_run_folder(spark, "keyed_insert")
-    first_per_key(feed, key, order_by, count_rows=True).write.parquet(staging)
-    candidates = spark.read.parquet(staging)
-    current = documents(spark, path)
-    report = load_report_from_candidates(candidates, current, key)
-    report = spark.createDataFrame(report.collect(), report.schema)
-    inserts = to_document(unstored(candidates.drop(ROWS), current, key))
-    _write(inserts, path, load_id, "append", max_rows_per_file)
+    with staged(first_per_key(feed, key, order_by, count_rows=True), "keyed_insert") as candidates:
+        current = documents(spark, path)
+        report = load_report_from_candidates(candidates, current, key)
+        report = spark.createDataFrame(report.collect(), report.schema)
+        inserts = to_document(unstored(candidates.drop(ROWS), current, key))
+        _write(inserts, path, load_id, "append", max_rows_per_file)
     _write_report(spark, report, path, load_id)
     return load_id, report
 
@@ -184,7 +182,8 @@ def load_in_batches(
     then written to its own folder, replacing any partial output of an earlier attempt, and recorded
     in the commit log. A run stops after ``max_batches`` batches if given; running again with the
     same ``input_name`` skips committed batches and finishes the rest. Another name, or a load after a
-    complete one, starts anew and replaces the store. Returns the number of batches left.
+    complete one, starts anew and replaces the store. The staged copy stays in the shared folder, as
+    a later run may need it. Returns the number of batches left.
     """
     log = [r for r in committed_batches(spark, path) if r["input"] == input_name]
     done = {r["batch"] for r in log}
@@ -192,8 +191,8 @@ def load_in_batches(
     staging = new_run_folder(spark, "batched_load") if fresh else log[0]["staging"]
     if fresh:
         done = set()
-        staged = first_per_key(feed, key, order_by).withColumn("batch", batch_of(key, n_batches))
-        staged.write.partitionBy("batch").parquet(staging)
+        batched = first_per_key(feed, key, order_by).withColumn("batch", batch_of(key, n_batches))
+        batched.write.partitionBy("batch").parquet(staging)
     pending = [b for b in range(n_batches) if b not in done]
     run_id = new_load_id()
     for i, b in enumerate(pending):

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +35,34 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unused folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/cohortkit/{job}/{uuid.uuid4().hex}"
+
+
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, whichever of those that Spark writes to it is on."""
+    sc = spark.sparkContext
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(sc._jsc.hadoopConfiguration()), where
+
+
+@contextmanager
+def staged(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` written to a fresh run folder and read back; the folder goes when the block ends."""
+    spark = df.sparkSession
+    folder = new_run_folder(spark, job)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        files, where = _located(spark, folder)
+        files.delete(where, True)
+
+
+def new_shared_file(spark: SparkSession, job: str, name: str, data: bytes) -> str:
+    """Write ``data`` from the driver as the file ``name`` in a fresh run folder; returns its path."""
+    path = f"{new_run_folder(spark, job)}/{name}"
+    files, where = _located(spark, path)
+    out = files.create(where)
+    for start in range(0, len(data), 1 << 20):
+        out.write(data[start : start + (1 << 20)])
+    out.close()
+    return path

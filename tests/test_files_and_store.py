@@ -23,7 +23,7 @@ from cohortkit.sources.extracts import (
     quarantined,
     typed_rows,
 )
-from cohortkit.workspace import new_run_folder
+from cohortkit.workspace import new_run_folder, staged
 
 
 def test_csv_round_trip_keeps_text(spark):
@@ -81,6 +81,14 @@ def test_keyed_insert_skips_taken_and_repeated_keys(spark):
     assert st.unique_key_violations(st.documents(spark, path), "id").count() == 0
 
 
+def test_staged_rows_go_when_the_block_ends(spark):
+    with staged(spark.range(3), "test_staged") as rows:
+        assert rows.count() == 3
+        folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file:"))
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
+
+
 @pytest.mark.parametrize("max_broadcast_keys", [0, 1_000])
 def test_unstored_few_matches_brute_force(spark, max_broadcast_keys):
     # Stored keys repeat and include null, as in an unkeyed store; candidates hold null and new keys.
