@@ -8,6 +8,8 @@ only among the successors of those that end just before it.
 
 from __future__ import annotations
 
+from typing import BinaryIO
+
 import numpy as np
 
 DISCOUNT = 0.5
@@ -85,14 +87,13 @@ def build_levels(grams: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.nda
     return arrays
 
 
-def save(arrays: dict[str, np.ndarray], path: str) -> dict[str, tuple[str, int, int]]:
-    """Write all arrays to one file; returns where each is: ``(dtype, offset, length)``."""
+def save(arrays: dict[str, np.ndarray], out: BinaryIO) -> dict[str, tuple[str, int, int]]:
+    """Write all arrays to one open file; returns where each is: ``(dtype, offset, length)``."""
     where, at = {}, 0
-    with open(path, "wb") as out:
-        for name, a in arrays.items():
-            where[name] = (a.dtype.str, at, len(a))
-            at += out.write(a.tobytes())
-            at += out.write(b"\0" * (-at % 8))
+    for name, a in arrays.items():
+        where[name] = (a.dtype.str, at, len(a))
+        at += out.write(a.tobytes())
+        at += out.write(b"\0" * (-at % 8))
     return where
 
 

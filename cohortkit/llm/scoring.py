@@ -11,8 +11,7 @@ of rarer words are looked up by a join.
 
 from __future__ import annotations
 
-import os
-import tempfile
+import io
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import ngrams
 from cohortkit.llm.common import row_slices, saved
+from cohortkit.workspace import new_shared_file
 
 ORDER = 3
 LEAST_SHARE, SYMBOL_SHARE = 1e-6, 1e-5
@@ -117,9 +117,9 @@ class SharedTrie:
     @classmethod
     def send(cls, spark: SparkSession, arrays: dict[str, np.ndarray]) -> SharedTrie:
         name = f"ngrams-{uuid.uuid4().hex}"
-        path = os.path.join(tempfile.mkdtemp(prefix="cohortkit-"), name)
-        where = ngrams.save(arrays, path)
-        spark.sparkContext.addFile(path)
+        data = io.BytesIO()
+        where = ngrams.save(arrays, data)
+        spark.sparkContext.addFile(new_shared_file(spark, "ngrams", name, data.getvalue()))
         return cls(name, where)
 
     @cached_property

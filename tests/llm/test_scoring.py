@@ -43,7 +43,9 @@ def test_trie_probabilities(tmp_path):
     levels = [(np.array([sum(s << bits * (m - i) for i, s in enumerate(g)) for g in sorted(k)], np.uint64), np.array([k[g] for g in sorted(k)])) for m, k in enumerate(kept)]
     levels[0] = np.arange(9, dtype=np.uint64), np.array([counts[0][(s,)] for s in range(9)])
     path = str(tmp_path / "trie")
-    trie = ngrams.Trie(path, ngrams.save(ngrams.build_levels(levels), path))
+    with open(path, "wb") as out:
+        where = ngrams.save(ngrams.build_levels(levels), out)
+    trie = ngrams.Trie(path, where)
     got = trie.score(np.array(stream), np.arange(len(stream)) == 0)
     want = [0, math.log10(chance((1, stream[1]))), *(math.log10(chance(tuple(stream[i - 2 : i + 1]))) for i in range(2, len(stream)))]
     assert max(abs(g - w) for g, w in zip(got, want, strict=True)) < 0.02
