@@ -1,130 +1,154 @@
 """Scoring texts by a language model learned from the corpus.
 
-The model predicts each word, and the end of the text, from the two words before it. Words that make
-up at least ``SYMBOL_SHARE`` of the corpus are symbols of an n-gram trie; all others share one
-symbol, within which each has its discounted part and words never seen have what the discount frees.
+The model predicts each word, and the end of the text, from the two words before it. It counts every word,
+pair and triple of the training documents, however rare, so it grows with the corpus and no machine
+holds all of it:
 
-Counts cover all training documents. What tasks need at hand is bounded by shares, not by caps: no
-more than a million words can each be a millionth of the corpus, and likewise n-grams. The counts
-of rarer words are looked up by a join.
+1. Texts are packed in slices. Each slice sends the distinct n-grams it holds, with its own counts, to
+   parts of the model by their hash.
+2. Each part adds up the counts and answers every slice that asked.
+3. Each slice meets its answers and scores its texts.
+
+A probability is the n-gram's count plus a prior weight times the probability after one word less, as a
+share of the context's count plus that weight. N-grams are told apart by ``KEY_BITS`` bits of a hash.
 """
 
 from __future__ import annotations
 
-import io
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm import ngrams
 from cohortkit.llm.common import row_slices, saved
-from cohortkit.workspace import new_shared_file
 
-ORDER = 3
-LEAST_SHARE, SYMBOL_SHARE = 1e-6, 1e-5
-RARE, END = 0, 1
-SLICE_BYTES = 4 << 20
+#: How many occurrences the next lower order counts for, in the probabilities of pairs and of triples.
+PAIR_PRIOR, TRIPLE_PRIOR = 1000.0, 100.0
+END = 1
+KEY_BITS = 50
+
+#: Text in a slice, and text for each part of the model.
+SLICE_BYTES = 8 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
-    for batch in row_slices(batches, "text", SLICE_BYTES):
-        yield batch, [(x or b"").lower().split() for x in batch.column("text").to_pylist()]
+def with_ends(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of texts, one after another, each between two ``END``; and where texts start."""
+    sizes = lengths + 2
+    starts = np.cumsum(sizes) - sizes
+    out = np.full(sizes.sum(), END, np.uint64)
+    out[np.arange(len(words)) + 2 * np.repeat(np.arange(len(lengths)), lengths) + 1] = words
+    return out, starts
 
 
-def _totals(texts: DataFrame, name: str, keys_of) -> DataFrame:
-    """Occurrences of each key over all texts, combined within tasks first."""
+def _keys(values: np.ndarray, is_word: bool) -> np.ndarray:
+    """Keys of ``KEY_BITS`` bits; those of words are odd, those of longer n-grams even."""
+    mixed = (values ^ (values >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * _BASE
+    return (mixed >> np.uint64(65 - KEY_BITS)) << np.uint64(1) | np.uint64(is_word)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _slices(batches):
-            keys, counts = np.unique(keys_of(words), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], [name, "n"])
 
-    return saved(texts.mapInArrow(run, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n")))
+def gram_keys(texts: list[bytes | None]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Keys of the words, pairs and triples that end at each place; the texts' starts and lengths.
 
+    Places are those of :func:`with_ends`. No n-gram ends at a start, and no triple just after it.
+    """
+    split = [(x or b"").lower().split() for x in texts]
+    lengths = np.array([len(t) for t in split], np.int64)
+    words, starts = with_ends(word_hashes([w for t in split for w in t]), lengths)
+    pairs = np.append(np.uint64(0), words[:-1] * _BASE + words[1:])
+    triples = np.append(np.uint64(0), (pairs[:-1] ^ (pairs[:-1] >> np.uint64(31))) * _BASE + words[1:])
+    return [_keys(words, True), _keys(pairs, False), _keys(triples, False)], starts, lengths
 
-@dataclass
-class Vocabulary:
-    """Frequent words with their training counts and symbols; other words have count 0 and ``RARE``."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
+def _distinct(keys: list[np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of all n-grams and how often each occurs."""
+    ends = np.ones(len(keys[0]), bool)
+    ends[starts] = False
+    triples = ends.copy()
+    triples[starts + 1] = False
+    flat = np.sort(np.concatenate((keys[0][ends], keys[1][ends], keys[2][triples])))
+    first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+    return flat[first], np.diff(np.append(first, len(flat)))
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64), np.full(len(hashes), RARE)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        hit = self.words[at] == hashes
-        return np.where(hit, self.counts[at], 0), np.where(hit, self.symbols[at], RARE)
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second bytes and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
-def with_ends(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of texts, one after another, each between two ``END``; and where texts start."""
-    sizes = lengths + 2
-    starts = np.cumsum(sizes) - sizes
-    out = np.full(sizes.sum(), END)
-    out[np.arange(len(symbols)) + 2 * np.repeat(np.arange(len(lengths)), lengths) + 1] = symbols
-    return out, starts
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _packed(texts: DataFrame) -> DataFrame:
+    """Rows in compressed slices, each of documents that are all ``held_out`` or all not."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for held_out in (False, True):
+                for part in row_slices(iter([batch.filter(pc.equal(batch.column("held_out"), held_out))]), "text", SLICE_BYTES):
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                        out.write_batch(part)
+                    size = part.column("text").nbytes
+                    yield pa.RecordBatch.from_pydict({"slice": [number], "held_out": [held_out], "size": [size], "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+                    number += 1
+
+    return saved(texts.mapInArrow(pack, "slice long, held_out boolean, size long, rows binary"))
+
+
+def _unpacked(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
 
 
-def frequent_grams(train: DataFrame, vocabulary: Vocabulary, least: float, symbol_counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Sorted keys and counts of the n-grams that occur ``least`` times, for each order.
+def gram_counts(packed: DataFrame) -> DataFrame:
+    """Training counts of the n-grams of each slice, in the order of their keys: ``slice, part, counts``.
 
-    An n-gram cannot be frequent unless the two shorter ones within it are, so only those whose parts
-    are known to be frequent are counted; every order is one more pass over the texts.
+    ``words`` and ``tokens`` add up to the distinct and all words of the training documents, ends included.
     """
-    levels = [(np.arange(len(symbol_counts), dtype=np.uint64), symbol_counts)]
-    bits = np.uint64(ngrams.SYMBOL_BITS)
-    for order in range(2, ORDER + 1):
-        known = levels[-1][0]
-
-        def keys_of(texts: list[list[bytes]], order: int = order, known: np.ndarray = known) -> np.ndarray:
-            _, symbols = vocabulary.look_up(word_hashes([w for t in texts for w in t]))
-            symbols, starts = with_ends(symbols, np.array([len(t) for t in texts], np.int64))
-            symbols = symbols.astype(np.uint64)
-            since = np.arange(len(symbols)) - np.repeat(starts, np.diff(np.append(starts, len(symbols))))
-            parts = np.zeros(len(symbols), np.uint64)
-            for back in range(order - 2, -1, -1):
-                parts[order - 2 :] = (parts[order - 2 :] << bits) | symbols[order - 2 - back : len(symbols) - back]
-            kept = np.isin(parts, known)
-            at = np.flatnonzero(kept[1:] & kept[:-1] & (since[1:] >= order - 1)) + 1
-            return (parts[at - 1] << bits) | symbols[at]
-
-        often = _totals(train, "gram", keys_of).where(F.col("n") >= least).toArrow().sort_by("gram")
-        levels.append((often.column("gram").to_numpy().astype(np.uint64), often.column("n").to_numpy()))
-    return levels
-
-
-@dataclass
-class SharedTrie:
-    """The trie's file, sent to every executor once and mapped by its tasks."""
-
-    name: str
-    where: dict
-
-    @classmethod
-    def send(cls, spark: SparkSession, arrays: dict[str, np.ndarray]) -> SharedTrie:
-        name = f"ngrams-{uuid.uuid4().hex}"
-        data = io.BytesIO()
-        where = ngrams.save(arrays, data)
-        spark.sparkContext.addFile(new_shared_file(spark, "ngrams", name, data.getvalue()))
-        return cls(name, where)
-
-    @cached_property
-    def trie(self) -> ngrams.Trie:
-        return ngrams.Trie(SparkFiles.get(self.name), self.where)
+    size = packed.agg(F.sum("size")).first()[0] or 0
+    bits = (size // SLICE_BYTES).bit_length()
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, held_out, rows in zip(batch.column("slice"), batch.column("held_out"), batch.column("rows"), strict=True):
+                keys, starts, _ = gram_keys(_unpacked(rows).column("text").to_pylist())
+                keys, counts = _distinct(keys, starts)
+                counts = (counts * (not held_out.as_py())).astype(np.int32)
+                cuts = np.append(np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(KEY_BITS - bits)), len(keys))
+                parts = np.flatnonzero(np.diff(cuts))
+                sent = [(_planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(counts[a:b])) for a, b in zip(cuts[parts], cuts[parts + 1], strict=True)]
+                columns = {"part": parts, "slice": np.full(len(parts), number.as_py()), "keys": pa.array([k for k, _ in sent], pa.binary()), "counts": pa.array([c for _, c in sent], pa.binary())}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_from_planes(x.as_py(), np.uint64), dtype=np.uint64) for x in asked.column("keys")]
+        ends = np.cumsum([len(k) for k in keys])
+        keys, counts = np.concatenate(keys), np.concatenate([_from_planes(x.as_py(), np.int32) for x in asked.column("counts")])
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.append(True, keys[1:] != keys[:-1])
+        total = np.add.reduceat(counts[order], np.flatnonzero(first), dtype=np.int64)
+        answers = np.empty(len(keys), np.int64)
+        answers[order] = total[np.cumsum(first) - 1]
+        words = total[(keys[first] & np.uint64(1)) == 1]
+        once = np.arange(len(ends)) == 0
+        back = pa.array([_planes(x) for x in np.split(answers, ends[:-1])], pa.binary())
+        return pa.table({"slice": asked.column("slice"), "part": asked.column("part"), "counts": back, "words": once * np.count_nonzero(words), "tokens": once * words.sum()})
+
+    asked = packed.mapInArrow(ask, "part long, slice long, keys binary, counts binary")
+    return saved(asked.groupBy("part").applyInArrow(add_up, "slice long, part long, counts binary, words long, tokens long"))
 
 
 def language_scores(docs: DataFrame, learn: Column) -> DataFrame:
@@ -137,64 +161,36 @@ def language_scores(docs: DataFrame, learn: Column) -> DataFrame:
     one; repeated rows are scored each; with nothing to learn from, all counts are zero.
     """
     learned = F.coalesce(learn, F.lit(False))
-    texts = docs.select("doc_id", (~learned).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    train = texts.where(~F.col("held_out")).select("text")
-    vocabulary = _totals(train, "word", lambda words: word_hashes([w for t in words for w in t]))
-    ends = train.count()
-    once, twice = (F.count(F.when(F.col("n") == i, 1)) for i in (1, 2))
-    found = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words"), once.alias("once"), twice.alias("twice")).first()
-    tokens, distinct = found["n"] + ends, found["words"] + (ends > 0)
-    whole = float(tokens + distinct + 1)
-    end_base = float(np.log10((ends + 1) / whole))
-
-    often = vocabulary.where(F.col("n") >= max(1, tokens * LEAST_SHARE)).toArrow().sort_by("word")
-    counts = often.column("n").to_numpy()
-    is_symbol = counts >= tokens * SYMBOL_SHARE
-    frequent = Vocabulary(often.column("word").to_numpy(), counts, np.where(is_symbol, np.cumsum(is_symbol) + END, RARE))
-    rare_words, rare_tokens = found["words"] - int(is_symbol.sum()), found["n"] - int(counts[is_symbol].sum())
-    discount = found["once"] / max(1, found["once"] + 2 * found["twice"])
-    # One rare word and one end more than were seen, so that neither is impossible.
-    shares, new = float(rare_tokens + 1), (discount * rare_words + 1) / (rare_tokens + 1)
-    symbol_counts = np.concatenate(([rare_tokens + 1, ends + 1], counts[is_symbol]))
-    model = SharedTrie.send(docs.sparkSession, ngrams.build_levels(frequent_grams(train, frequent, max(2, tokens * LEAST_SHARE), symbol_counts)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        for batch, split in _slices(batches):
-            hashes, n = word_hashes([w for t in split for w in t]), np.array([len(t) for t in split], np.int64)
-            counts, symbols = frequent.look_up(hashes)
-            known, bounds = counts > 0, np.concatenate(([0], np.cumsum(n)))
-            base = np.where(known, np.log10((counts + 1) / whole), 0)
-            within = np.where(known & (symbols == RARE), np.log10(np.maximum(counts - discount, 1e-9) / shares), 0)
-            base, within, seen = (np.diff(np.concatenate(([0], np.cumsum(x)))[bounds]) for x in (base, within, known))
-            stream, starts = with_ends(symbols, n)
-            first = np.zeros(len(stream), bool)
-            first[starts] = True
-            columns = {
-                "row": row + np.arange(len(n)),
-                "doc_id": batch.column("doc_id"),
-                "held_out": batch.column("held_out"),
-                "n_tokens": n + 1,
-                "n_known": seen + (ends > 0),
-                "base_score": base + end_base,
-                "score": within + np.add.reduceat(model.trie.score(stream, first), starts),
-                "rare": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(~known)))[bounds].astype(np.int32)), pa.array(hashes[~known])),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
-            row += len(n)
+    packed = _packed(docs.select("doc_id", (~learned).alias("held_out"), F.col("text").cast("binary").alias("text")))
+    answers = gram_counts(packed)
+    found = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("words"), F.lit(0)).alias("words")).first()
+    tokens, whole = found["tokens"], float(found["tokens"] + found["words"] + 1)
+
+    def score(packs: pa.Table, answered: pa.Table) -> pa.Table:
+        rows = _unpacked(packs.column("rows")[0])
+        keys, starts, lengths = gram_keys(rows.column("text").to_pylist())
+        known, _ = _distinct(keys, starts)
+        counts = np.concatenate([_from_planes(x.as_py(), np.int64) for x in answered.sort_by("part").column("counts")])
+        word, pair, triple = (counts[np.minimum(np.searchsorted(known, k), len(known) - 1)] for k in keys)
+        base = (word + 1) / whole
+        chance = (pair[1:] + PAIR_PRIOR * base[1:]) / (word[:-1] + PAIR_PRIOR)
+        longer = (triple[1:] + TRIPLE_PRIOR * chance) / (pair[:-1] + TRIPLE_PRIOR)
+        longer[starts] = chance[starts]
+        logs = np.append(0, np.log10(longer))
+        base, seen = np.log10(base), (word > 0).astype(np.int64)
+        for x in (logs, base, seen):
+            x[starts] = 0
+        columns = {
+            "doc_id": rows.column("doc_id"),
+            "held_out": rows.column("held_out"),
+            "n_tokens": lengths + 1,
+            "n_known": np.add.reduceat(seen, starts),
+            "train_tokens": np.full(len(starts), tokens),
+            "base_score": np.add.reduceat(base, starts),
+            "score": np.add.reduceat(logs, starts),
+        }
+        return pa.table(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = saved(texts.mapInArrow(run, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"))
-    rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    share = F.when(n > 0, F.greatest(n - F.lit(discount), F.lit(1e-9)) / shares).otherwise(F.lit(new))
-    more = rare.groupBy("row").agg(F.sum(F.log10((n + 1) / whole)).alias("base"), F.sum(F.log10(share)).alias("own"), F.count("n").alias("known"))
-    return scored.drop("rare").join(more, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("own", F.lit(0.0))).alias("score"),
-    )
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return packed.select("slice", "rows").groupBy("slice").cogroup(answers.select("slice", "part", "counts").groupBy("slice")).applyInArrow(score, schema)

@@ -52,19 +52,35 @@ def test_trie_probabilities(tmp_path):
 
 
 def test_counts_and_base(spark, monkeypatch):
-    monkeypatch.setattr(scoring, "LEAST_SHARE", 0.01)
-    monkeypatch.setattr(scoring, "SYMBOL_SHARE", 0.02)
+    monkeypatch.setattr(scoring, "SLICE_BYTES", 500)
     rng = random.Random(3)
     rows = [(i, " \n".join(rng.choices(["The", "the", "É", *map(str, range(200))], k=rng.randint(0, 60))), 0) for i in range(150)] + [(500, None, 0), (501, "new words only", 0), (501, "new words only", 0)]
     got = language_scores(spark.createDataFrame(rows, "doc_id long, text string, score int"), F.col("doc_id") < 100).collect()
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"] for i, t, _ in rows}
     count = Counter(w for i, ws in words.items() if i < 100 for w in ws)
     n, v = sum(count.values()), len(count)
+    grams = Counter(tuple(["\n", *ws][max(0, j - m + 1) : j + 1]) for i, ws in words.items() if i < 100 for m in (2, 3) for j in range(m - 1, len(ws) + 1))
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (count[gram[0]] + 1) / (n + v + 1)
+        context, prior = (count[gram[0]], scoring.PAIR_PRIOR) if len(gram) == 2 else (grams[gram[:2]], scoring.TRIPLE_PRIOR)
+        return (grams[gram] + prior * chance(gram[1:])) / (context + prior)
+
     assert len(got) == len(rows)
     for r in got:
         ws = words[r["doc_id"]]
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (r["doc_id"] >= 100, len(ws), sum(w in count for w in ws), n)
         assert abs(r["base_score"] - sum(math.log10((count[w] + 1) / (n + v + 1)) for w in ws)) < 1e-6 * len(ws) and r["score"] < 0
+        assert abs(r["score"] - sum(math.log10(chance(tuple(["\n", *ws][max(0, j - 2) : j + 1]))) for j in range(1, len(ws) + 1))) < 1e-6 * len(ws)
+
+
+def test_rare_word_order_counts_in_a_large_corpus(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=2000))) for i in range(200)]
+    rows += [(1000, "seldom seen words"), (1001, "seldom seen words"), (2000, "seldom seen words"), (2001, "words seen seldom")]
+    got = {r["doc_id"]: r["score"] for r in language_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 2000).collect()}
+    assert got[2000] > got[2001] + 1
 
 
 def test_held_out_texts_are_likelier_than_by_words_alone(spark):
