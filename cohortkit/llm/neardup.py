@@ -128,10 +128,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, left of each near-duplicate group.
 
-    Rows that repeat a doc_id count as copies of it. Rows with a null doc_id are kept only if no
-    document with an id is in their group.
+    Rows equal in doc_id and text are one document. Different texts are different documents, also
+    under one doc_id or none; those without a doc_id come last in their group.
     """
     key = unused_name(docs, "kept_id")
-    groups = near_duplicates(docs, shingle, max_bits)
+    digest = F.coalesce(F.md5(F.col("text").cast("binary")), F.lit(""))
+    keyed = docs.withColumn(key, F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("id"), digest.alias("digest")))
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle, max_bits)
     kept = groups.select(F.col("component_id").alias(key)).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept[key]), "left_semi").dropDuplicates(["doc_id"])
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -83,3 +83,11 @@ def test_one_of_each_group_stays(spark):
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 7, 8]
     assert near_duplicates(rows_of(spark, [])).count() == 0
+
+
+def test_different_texts_stay_under_one_id_or_none(spark):
+    texts = ["a b c d", "something else entirely here", "the third text of these", "one more that differs"]
+    docs = rows_of(spark, [(None, t) for t in texts] + [(None, None), (None, None), (None, texts[0]), (3, texts[1]), (4, "under four at first"), (4, "then quite another text")])
+    kept = [(r["doc_id"], r["text"]) for r in without_near_duplicates(docs).collect()]
+    want = [(None, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[3]), (None, None), (4, "under four at first"), (4, "then quite another text")]
+    assert sorted(kept, key=str) == sorted(want, key=str)
