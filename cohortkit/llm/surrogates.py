@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hmac
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.common import saved, unused_name
 
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
+MALE_TITLES = ("Mr", "Mister", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Signor", "Господин")
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "Dra", "Signora", "Госпожа")
+OTHER_TITLES = ("Mx", "Dr", "Doctor", "Prof", "Professor", "Доктор", "Профессор")
 
-_TITLE = "|".join(MALE_TITLES + FEMALE_TITLES)
+_TITLE = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
 _CAPITALISED = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
+_WORD = re.compile(r"[^\W\d_]+")
 
 #: What counts as an entity, in order of precedence. The group named after the kind is replaced.
 ENTITIES = re.compile(
@@ -32,7 +35,7 @@ ENTITIES = re.compile(
     r"|(?<!\w)(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<!\w)(?P<hex>(?=[a-f]*\d)[0-9a-f]{32,128})(?!\w)"
     r"|(?i:token|secret|password|api[_-]?key)\s*[:=]\s*[\"']?(?P<secret>[A-Za-z0-9_+/-]{12,})"
-    rf"|(?<!\w)(?P<title>{_TITLE})\.?\s+(?P<name>{_CAPITALISED}(?: {_CAPITALISED}){{0,2}})"
+    rf"|(?<!\w)(?P<title>{_TITLE})\.?\s+(?:(?:{_TITLE})\.?\s+)*(?!(?:{_TITLE})\b)(?P<name>{_CAPITALISED}(?: {_CAPITALISED}){{0,2}})"
 )
 
 #: Characters without which a text holds no entity; checked before a text is sent to Python.
@@ -42,18 +45,41 @@ _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTU
 _HEX = "0123456789abcdef"
 
 
+def _usual_case(name: str) -> str:
+    return name.capitalize() if name.isupper() else name
+
+
+def _given_kind(title: str, name: str) -> str:
+    """Gender of a given name by its title, or by its ending where the title tells none."""
+    if title in MALE_TITLES or title in FEMALE_TITLES:
+        return "male" if title in MALE_TITLES else "female"
+    return "female" if name[-1].lower() in "aeiая" else "male"
+
+
 def entities(text: str | None) -> list[tuple[int, int, str]]:
-    """``(start, end, kind)`` of every entity; names are one entity a word, so that parts match wholes."""
-    out = []
+    """``(start, end, kind)`` of every entity; names are one entity a word, so that parts match wholes.
+
+    A name is found by a title before it, and then wherever else the text has one of its words.
+    """
+    out, names = [], {}
     for m in ENTITIES.finditer(text or ""):
         kind = next(k for k in ("email", "ip", "phone", "number", "iban", "hex", "secret", "name") if m[k])
         if kind != "name":
             out.append((*m.span(kind), kind))
             continue
         words = list(re.finditer(r"\S+", m["name"]))
-        given = "male" if m["title"] in MALE_TITLES else "female"
-        out += [(m.start("name") + w.start(), m.start("name") + w.end(), "family" if w is words[-1] else given) for w in words]
-    return out
+        for w in words:
+            part = "family" if w is words[-1] else _given_kind(m["title"], w[0])
+            names.setdefault(_usual_case(w[0]), part)
+            out.append((m.start("name") + w.start(), m.start("name") + w.end(), part))
+    if not names:
+        return out
+    starts, again = [a for a, *_ in out], []
+    for w in _WORD.finditer(text):
+        kind, after = names.get(_usual_case(w[0])), bisect(starts, w.start())
+        if kind and (after == 0 or out[after - 1][1] <= w.start()):
+            again.append((*w.span(), kind))
+    return sorted(out + again)
 
 
 def _draw(key: bytes, *parts: object) -> int:
@@ -95,7 +121,7 @@ def _name(word: str, kind: str, key: bytes, attempt: int) -> str:
     cyrillic = "а" <= word[0].lower() <= "я"
     consonants, vowels = ("бвгдзклмнпрст", "аеио") if cyrillic else ("bdfgklmnprstvz", "aeio")
     endings = {"male": "н" if cyrillic else "n", "female": "а" if cyrillic else "a", "family": "ов" if cyrillic else "er"}
-    draw, out = _draw(key, kind, word, attempt), ""
+    draw, out = _draw(key, kind, _usual_case(word), attempt), ""
     for _ in range(3 + attempt):
         draw, c = divmod(draw, len(consonants))
         draw, v = divmod(draw, len(vowels))

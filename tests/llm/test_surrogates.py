@@ -42,3 +42,12 @@ def test_distinct_and_coreferent(spark, monkeypatch):
     mails = re.findall(r"\S+@[\w.]+\w", got[1][0])
     assert len(set(mails)) == 2 and mails[0] in got[2][0] and "a@x.example.com" not in got[1][0] + got[2][0]
     assert got[3][0].split()[1:] == got[1][0].split()[1:3] and with_surrogates(frame.limit(0), KEY).count() == 0
+
+
+def test_names_are_replaced_wherever_they_recur(spark):
+    rows = [(1, "Mrs Anna Keller called. Keller will write again, said KELLER's office; Anna agreed."), (2, "Prof. Dr. Anna Keller, Mme Durand and Sra. Ruiz met. Durand left; Ruiz stayed.")]
+    got = {r["doc_id"]: r for r in with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), KEY).collect()}
+    assert not re.search("(?i)anna|keller|durand|ruiz", got[1]["text"] + got[2]["text"])
+    given, family = re.match(r"Mrs (\w+) (\w+) called", got[1]["text"]).groups()
+    assert got[1]["text"] == f"Mrs {given} {family} called. {family} will write again, said {family.upper()}'s office; {given} agreed."
+    assert got[2]["text"].startswith(f"Prof. Dr. {given} {family}, Mme ") and (got[1]["n_replaced"], got[2]["n_replaced"]) == (5, 6)
