@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortkit.llm import decontamination, mixing, neardup, passages, quality, scoring, sharding, surrogates
+from cohortkit.llm import decontamination, licenses, manifest, mixing, neardup, passages, periodic, quality, scoring, sharding, surrogates
 
 #: Names that the operators use for columns of their own.
 CLASHING = """
@@ -14,6 +14,7 @@ n at hash anchor context edges starts copied first last hot around word gram rar
 start upto link to best members size taken target weight cap full shard slot place_nth shard_key shard_nth shard_place mix_key mix_copies
 fingerprint value root node component_id kept_id kind surrogate attempt again real entity_doc entity_pairs entity_new
 n_replaced item_id edits hit quality law bounds source_name no_source
+tree key digest found part piece of size rank low high bucket children steps top leaf subroot root runs named worded collapsed
 """.split()
 
 LONG = " ".join(f"w{i % 5000} is {i}" for i in range(15_000))
@@ -35,6 +36,9 @@ OPERATORS = {
     "bytes": passages.without_repeated_bytes,
     "groups": neardup.near_duplicates,
     "language": lambda docs: scoring.language_scores(docs, learn=F.col("doc_id") % 7 != 2),
+    "runs": periodic.collapse_runs,
+    "manifest": lambda docs: manifest.with_proofs(docs, "source", "doc_id", manifest.row_digest(F.col("text"))),
+    "licenses": lambda docs: licenses.scan_licenses(docs, [("mit", "MIT license")]),
     "surrogates": lambda docs: surrogates.with_surrogates(docs, b"test"),
 }
 
