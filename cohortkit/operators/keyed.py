@@ -44,14 +44,6 @@ def stored_keys(store: DataFrame, key: str) -> DataFrame:
     return store.select(F.col(key).alias(_STORED_KEY)).distinct()
 
 
-def new_key_rows(feed: DataFrame, store: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """The feed rows a keyed insert adds: first arrival per key, key not yet stored.
-
-    The anti join compares keys null-safely, so a stored null key blocks null-key rows.
-    """
-    return unstored(first_per_key(feed, key, order_by), store, key)
-
-
 def unstored(candidates: DataFrame, store: DataFrame, key: str) -> DataFrame:
     """The candidate rows whose key no stored document holds (null-safe).
 

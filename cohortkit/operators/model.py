@@ -45,6 +45,29 @@ def risk_features(df: DataFrame, label: str, flags: Sequence[str]) -> tuple[Data
     return out, ["__age", "__age_sq", "__age_bad", *[f"__x_{f}" for f in others]]
 
 
+def _risk_pipeline(numeric: Sequence[str]) -> Pipeline:
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="__sex", outputCol="__sex_idx", handleInvalid="keep"),
+            OneHotEncoder(inputCols=["__sex_idx"], outputCols=["__sex_vec"], handleInvalid="keep"),
+            VectorAssembler(inputCols=[*numeric, "__sex_vec"], outputCol="__raw"),
+            StandardScaler(inputCol="__raw", outputCol="__features", withMean=False, withStd=True),
+            LogisticRegression(featuresCol="__features", labelCol="__label", maxIter=50, regParam=1e-4),
+        ]
+    )
+
+
+def risk_scores(df: DataFrame, label: str, flags: Sequence[str]) -> DataFrame:
+    """``df`` with ``logit``, each row's log odds of ``label`` under a model of all rows.
+
+    Meant for comparing rows, not for prediction: the model has seen their labels.
+    """
+    data, numeric = risk_features(df, label, flags)
+    data = data.withColumn("__label", F.col(label).cast("double"))
+    scored = _risk_pipeline(numeric).fit(data).transform(data)
+    return scored.select(*df.columns, vector_to_array("rawPrediction")[1].alias("logit"))
+
+
 def fit_and_score(
     df: DataFrame,
     label: str,
@@ -63,16 +86,7 @@ def fit_and_score(
     data = data.withColumn("__label", F.col(label).cast("double")).withColumn("__test", is_test)
     train = data.where(~F.col("__test"))
     test = data.where(F.col("__test"))
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="__sex", outputCol="__sex_idx", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["__sex_idx"], outputCols=["__sex_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=[*numeric, "__sex_vec"], outputCol="__raw"),
-            StandardScaler(inputCol="__raw", outputCol="__features", withMean=False, withStd=True),
-            LogisticRegression(featuresCol="__features", labelCol="__label", maxIter=50, regParam=1e-4),
-        ]
-    )
-    model = pipeline.fit(train)
+    model = _risk_pipeline(numeric).fit(train)
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
     auc = area_under_roc(scored, "score", "__label") if evaluate else None
     return scored.select(*keep, "score"), auc

@@ -93,9 +93,9 @@ def resume_interrupted_store_load(spark: SparkSession, folder: str, n_batches: i
     """A batched keyed reload that is stopped halfway and then rerun to completion."""
     path = new_run_folder(spark, "resume_interrupted_store_load")
     rows = feed(spark, folder)
-    left = st.load_in_batches(spark, rows, path, KEY, list(ARRIVAL_ORDER), n_batches, max_batches=n_batches // 2, max_rows_per_file=None)
+    left = st.load_in_batches(spark, rows, path, KEY, list(ARRIVAL_ORDER), folder, n_batches, max_batches=n_batches // 2, max_rows_per_file=None)
     if left:
-        st.load_in_batches(spark, rows, path, KEY, list(ARRIVAL_ORDER), n_batches, max_rows_per_file=None)
+        st.load_in_batches(spark, rows, path, KEY, list(ARRIVAL_ORDER), folder, n_batches, max_rows_per_file=None)
     return _stored_output(st.batched_store(spark, path), list(LINE_KEY))
 
 

@@ -223,10 +223,10 @@ def malformed_records(files: DataFrame, name_col: str = "file_name", content_col
 
 def first_header(files: DataFrame, content_col: str = "content") -> list[str]:
     """Column names from the header line of one extract (reads a single row)."""
-    row = files.select(header_line(content_col).alias("h")).limit(1).collect()
+    row = files.select(F.transform(raw_fields(header_line(content_col)), unquote).alias("names")).limit(1).collect()
     if not row:
         raise ValueError("no extract to read a header from")
-    return row[0]["h"].split(",")
+    return row[0]["names"]
 
 
 #: Text that readers with missing-value detection take for a missing value (exact case).

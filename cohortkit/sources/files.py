@@ -11,11 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cohortkit.functions.columns import ISO_MICROS
-from cohortkit.schema import MISSING_TOKENS
-from cohortkit.sources.extracts import parse_text
+from cohortkit.sources.extracts import READER_MISSING_TOKENS, parse_text, with_inferred_types
 
 # Missing values are written as unquoted empty fields; on reading, the parser reports such a
 # field as this sentinel, which is then read as null, while a quoted empty field stays "".
@@ -54,35 +53,20 @@ def csv_scan_na(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
-    na_values: Sequence[str] = MISSING_TOKENS,
+    na_values: Sequence[str] = READER_MISSING_TOKENS,
     multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV folder where whole fields such as ``NA`` or ``null`` mean a missing value.
 
     Fields are read as text and every token in ``na_values`` becomes null, so one ``NA`` does not
-    turn a numeric column into text. Without a schema each column then takes the narrowest of
-    bigint, double and string that all its remaining values parse as, decided by a single
-    aggregate over the data; integers written as ``45.0`` count as integers.
+    turn a numeric column into text. Without a schema the types are inferred from the remaining
+    values (see :func:`~cohortkit.sources.extracts.with_inferred_types`).
     """
     raw = csv_scan(spark, path, schema=None, multi_line=multi_line, infer=False)
     tokens = list(na_values)
     text = raw.select(*[F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in raw.columns])
     if schema is None:
-        checks = []
-        for i, c in enumerate(raw.columns):
-            v = F.col(c)
-            checks += [
-                F.count(v).alias(f"n{i}"),
-                F.count(parse_text(v, LongType())).alias(f"l{i}"),
-                F.count(parse_text(v, DoubleType())).alias(f"d{i}"),
-            ]
-        counts = text.agg(*checks).collect()[0]
-        fields = []
-        for i, c in enumerate(raw.columns):
-            n = counts[f"n{i}"]
-            kind = LongType() if n and counts[f"l{i}"] == n else DoubleType() if n and counts[f"d{i}"] == n else StringType()
-            fields.append(StructField(c, kind, True))
-        schema = StructType(fields)
+        return with_inferred_types(text)
     return text.select(*[parse_text(F.col(f.name), f.dataType).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -172,11 +156,6 @@ def read_clustered(spark: SparkSession, path: str, schema: StructType, partition
     return df.withColumn(partition_by, decoded).select(*schema.fieldNames())
 
 
-def equals_exactly(column: str, value: str | None) -> Column:
-    """Predicate for one exact value, null included."""
-    return F.col(column).eqNullSafe(F.lit(value))
-
-
 def format_counts(spark: SparkSession, csv_path: str | None = None, parquet_path: str | None = None) -> DataFrame:
     """Row counts of stored copies, one ``(format, n)`` row per folder given.
 

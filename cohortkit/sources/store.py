@@ -170,18 +170,18 @@ def load_in_batches(
     path: str,
     key: str,
     order_by: Sequence[str],
+    input_name: str,
     n_batches: int = 16,
     max_batches: int | None = None,
     max_rows_per_file: int | None = 500,
-    input_name: str = "feed",
 ) -> int:
     """Reload a store under a unique key in committed batches that survive a stop.
 
     The first arrival per key is computed once and staged in the shared folder, split by a hash of the
     key into ``n_batches`` batches, so each key's fate is settled inside its own batch. Each batch is
     then written to its own folder, replacing any partial output of an earlier attempt, and recorded
-    in the commit log. A run stops after ``max_batches`` batches if given; running again with the
-    same ``input_name`` skips committed batches and finishes the rest. Another name, or a load after a
+    in the commit log. A run stops after ``max_batches`` batches if given. ``input_name`` names the feed, such
+    as by its folder or date: running again with the same one skips committed batches and finishes the rest. Another name, or a load after a
     complete one, starts anew and replaces the store. The staged copy stays in the shared folder, as
     a later run may need it. Returns the number of batches left.
     """

@@ -13,12 +13,13 @@ first); each file is one delivery and may hold copies of earlier lines.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from cohortkit.functions.columns import age_band, utc_date
 from cohortkit.operators.keyed import first_per_key, unstored_few
@@ -223,3 +224,57 @@ def extract_ingest(
         parsed.unpersist()
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def diagnosis_alerts(
+    stream: DataFrame, documents: DataFrame, output: str, checkpoint: str, key: str, flags: Sequence[str], max_broadcast_keys: int = 1_000_000
+) -> StreamingQuery:
+    """Write an alert when a patient known to be without a diagnosis is first reported with it.
+
+    What is known of a patient comes from the stored ``documents`` and from all rows that arrived
+    before. It is kept in ``<output>_known``: per patient and micro-batch one number with a bit for every
+    diagnosis reported absent, and one for those present. A micro-batch looks up its own patients there
+    and adds what it brings. Rows without a key must be left out of ``stream``, and placeholder keys too.
+    Read the alerts with :func:`read_batches` and ``ALERT_SCHEMA`` after the key.
+    """
+    arrival = ["received_at", "source_file", "line_no"]
+    known_path = f"{output}_known"
+
+    def bits(is_set: Callable[[str], Column]) -> Column:
+        return reduce(Column.bitwiseOR, [F.when(is_set(f), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, f in enumerate(flags)])
+
+    stored = documents.where(F.col(key).isNotNull()).select(key, bits(lambda f: F.col(f) == 0).alias("absent"), bits(lambda f: F.col(f) == 1).alias("present"))
+    known_schema = stored.schema
+    _write_batch(stored, known_path, -1)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        first = [F.min(F.when(F.col(f) == value, F.struct(*arrival, "recorded_at"))).alias(f"{f}_{value}") for f in flags for value in (0, 1)]
+        brought = batch.groupBy(key).agg(*first).persist()
+        patients = brought.select(key)
+        if patients.count() <= max_broadcast_keys:
+            patients = F.broadcast(patients)
+        earlier = read_batches(batch.sparkSession, known_path, known_schema).where(F.col(BATCH_COL) < batch_id)
+        known = earlier.join(patients, key, "left_semi").groupBy(key).agg(F.bit_or("absent").alias("absent"), F.bit_or("present").alias("present"))
+        both = brought.join(known, key, "left").na.fill(0, ["absent", "present"])
+        alerts = []
+        for i, f in enumerate(flags):
+            was_absent = F.getbit("absent", F.lit(i)) == 1
+            new = (F.getbit("present", F.lit(i)) == 0) & F.col(f"{f}_1").isNotNull() & (was_absent | F.coalesce(F.col(f"{f}_0") < F.col(f"{f}_1"), F.lit(False)))
+            alerts.append(F.when(new, F.struct(F.lit(f).alias("diagnosis"), f"{f}_1.source_file", f"{f}_1.line_no", f"{f}_1.recorded_at", f"{f}_1.received_at")))
+        _write_batch(both.select(key, F.inline(F.array_compact(F.array(*alerts)))), output, batch_id)
+        news = brought.select(key, *[bits(lambda f, v=v: F.col(f"{f}_{v}").isNotNull()).alias(name) for v, name in ((0, "absent"), (1, "present"))])
+        _write_batch(news, known_path, batch_id)
+        brought.unpersist()
+
+    return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+ALERT_SCHEMA = StructType(
+    [
+        StructField("diagnosis", StringType()),
+        StructField("source_file", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("recorded_at", TimestampType()),
+        StructField("received_at", TimestampType()),
+    ]
+)

@@ -55,14 +55,3 @@ def staged(df: DataFrame, job: str) -> Iterator[DataFrame]:
     finally:
         files, where = _located(spark, folder)
         files.delete(where, True)
-
-
-def new_shared_file(spark: SparkSession, job: str, name: str, data: bytes) -> str:
-    """Write ``data`` from the driver as the file ``name`` in a fresh run folder; returns its path."""
-    path = f"{new_run_folder(spark, job)}/{name}"
-    files, where = _located(spark, path)
-    out = files.create(where)
-    for start in range(0, len(data), 1 << 20):
-        out.write(data[start : start + (1 << 20)])
-    out.close()
-    return path

@@ -16,6 +16,7 @@ from cohortkit.sources import store as st
 from cohortkit.sources.extracts import (
     declared_schema,
     file_system_uri,
+    first_header,
     malformed_records,
     materialize_files,
     parse_extracts,
@@ -106,12 +107,12 @@ def test_resumed_batch_load_equals_one_run(spark):
         [(i % 37 if i % 11 else None, i, f"v{i}") for i in range(400)] + [(5, 1000, "late")], "id bigint, seq bigint, v string"
     )
     one = new_run_folder(spark, "test_resume_one")
-    st.load_in_batches(spark, feed, one, "id", ["seq"], n_batches=4)
+    st.load_in_batches(spark, feed, one, "id", ["seq"], "feed", n_batches=4)
     two = new_run_folder(spark, "test_resume_two")
-    left = st.load_in_batches(spark, feed, two, "id", ["seq"], n_batches=4, max_batches=1)
+    left = st.load_in_batches(spark, feed, two, "id", ["seq"], "feed", n_batches=4, max_batches=1)
     assert left == 3
-    st.load_in_batches(spark, feed, two, "id", ["seq"], n_batches=4)
-    st.load_in_batches(spark, feed, two, "id", ["seq"], n_batches=4)
+    st.load_in_batches(spark, feed, two, "id", ["seq"], "feed", n_batches=4)
+    st.load_in_batches(spark, feed, two, "id", ["seq"], "feed", n_batches=4)
     a = sorted((tuple(r) for r in st.batched_store(spark, one).collect()), key=str)
     b = sorted((tuple(r) for r in st.batched_store(spark, two).collect()), key=str)
     assert a == b and len(a) == 38
@@ -179,11 +180,11 @@ def test_written_files_are_byte_exact(spark):
 
 def test_csv_scan_na_reads_tokens_as_missing(spark):
     folder = new_run_folder(spark, "test_na")
-    files = spark.createDataFrame([("a.csv", "v,w,s\nNA,1.0,x\n40,2,null\n,3,NA\n45.5,N/A,y\n")], "file_name string, content string")
+    files = spark.createDataFrame([("a.csv", "v,w,s\n<NA>,1,x\n40,2,null\n-nan,3,NA\n45.0,N/A,y\n")], "file_name string, content string")
     materialize_files(files, folder)
     df = io_files.csv_scan_na(spark, folder)
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["double", "bigint", "string"]
-    assert sorted(map(tuple, df.collect()), key=str) == sorted([(None, 1, "x"), (40.0, 2, None), (None, 3, None), (45.5, None, "y")], key=str)
+    assert sorted(map(tuple, df.collect()), key=str) == sorted([(None, 1, "x"), (40.0, 2, None), (None, 3, None), (45.0, None, "y")], key=str)
     assert io_files.csv_scan(spark, folder).schema["v"].dataType.simpleString() == "string"
 
 
@@ -209,9 +210,9 @@ def test_clustered_write_splits_one_hot_pair(spark):
 def test_batched_load_continues_or_starts_anew(spark):
     path, schema = new_run_folder(spark, "test_batched_reload"), "k long, at long"
     first, second = (spark.createDataFrame([(k, 1) for k in keys], schema) for keys in ((1, 2, 3), (7, 8)))
-    assert st.load_in_batches(spark, first, path, "k", ["at"], 2, max_batches=1) == 1
-    assert st.load_in_batches(spark, first, path, "k", ["at"], 2) == 0
-    assert st.load_in_batches(spark, second, path, "k", ["at"], 2) == 0
+    assert st.load_in_batches(spark, first, path, "k", ["at"], "feed", 2, max_batches=1) == 1
+    assert st.load_in_batches(spark, first, path, "k", ["at"], "feed", 2) == 0
+    assert st.load_in_batches(spark, second, path, "k", ["at"], "feed", 2) == 0
     assert sorted(r.k for r in st.batched_store(spark, path).collect()) == [7, 8]
 
 
@@ -225,8 +226,8 @@ def test_batched_load_of_another_input_starts_anew(spark, tmp_path):
     path = str(tmp_path / "store")
     first = spark.createDataFrame([(k, 0) for k in range(20)], "k int, at int")
     second = spark.createDataFrame([(k, 0) for k in range(100, 130)], "k int, at int")
-    assert st.load_in_batches(spark, first, path, "k", ["at"], 4, max_batches=3, input_name="first") == 1
-    assert st.load_in_batches(spark, second, path, "k", ["at"], 2, input_name="second") == 0
+    assert st.load_in_batches(spark, first, path, "k", ["at"], "first", 4, max_batches=3) == 1
+    assert st.load_in_batches(spark, second, path, "k", ["at"], "second", 2) == 0
     assert sorted(r.k for r in st.batched_store(spark, path).collect()) == list(range(100, 130))
     assert not [f for f in os.listdir(path) if "staging" in f]
 
@@ -238,3 +239,11 @@ def test_extract_folders_on_cluster_file_systems():
     assert file_system_uri("/tmp/x", local=True) == "file:///tmp/x"
     with pytest.raises(ValueError):
         file_system_uri("/tmp/x", local=False)
+
+
+def test_quoted_column_names_are_read(spark):
+    files = spark.createDataFrame([("a.csv", '"patient_id","age","no""te"\n1,40.5,"a,b"\n')], "file_name string, content string")
+    assert first_header(files) == ["patient_id", "age", 'no"te']
+    schema = declared_schema(first_header(files))
+    rows = typed_rows(parse_extracts(files, schema), schema).collect()
+    assert [tuple(r) for r in rows] == [("a.csv", 1, 1, 40.5, "a,b")]

@@ -9,11 +9,11 @@ import os
 
 import pytest
 
-from cohortkit.plans import clean_reports, cohort_reports, extract_jobs, feed_reports, loads, store_reports
+from cohortkit.plans import clean_reports, cohort_reports, extract_jobs, feed_reports, loads, patient_timelines, store_reports
 from cohortkit.plans.report_sql import report_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
-MODULES = (feed_reports, clean_reports, cohort_reports, store_reports, loads, extract_jobs)
+MODULES = (feed_reports, clean_reports, cohort_reports, patient_timelines, store_reports, loads, extract_jobs)
 
 # Reports whose row order is part of the result.
 ORDERED = {"hypertension_by_age", "hypertension_value_counts", "diseases_by_age_interval", "top_diseases"}

@@ -131,3 +131,24 @@ def test_rows_dated_ahead_and_files_delivered_late_lose_nothing(spark):
             sf.run(sf.daily_case_counts(stream(), f"{base}/days", f"{base}/ckpt_days"))
     assert spark.read.parquet(f"{base}/out").count() == 4
     assert sorted(r.n_records for r in sf.read_daily_case_counts(spark, f"{base}/days").collect()) == [1, 1, 2]
+
+
+def test_alerts_come_with_their_batch_and_once(spark):
+    base = new_run_folder(spark, "test_alerts")
+    schema = "patient_id bigint, dx_a int, dx_b int, source_file string, line_no int, recorded_at timestamp, received_at timestamp"
+    documents = spark.createDataFrame([(1, 0, None), (2, 1, 0), (5, 0, 0)], "patient_id bigint, dx_a int, dx_b int")
+
+    def line(patient, a, b, hour, n):
+        return (patient, a, b, f"{hour}.csv", n, T0, T0 + dt.timedelta(hours=hour))
+
+    batches = [
+        [line(1, 1, 1, 0, 1), line(1, 1, 1, 0, 1), line(2, 0, None, 0, 2), line(3, 0, 1, 0, 3), line(3, 1, 0, 0, 4)],
+        [line(1, 1, 0, 1, 1), line(2, 1, 1, 1, 2), line(3, 1, 1, 1, 3), line(4, 1, 0, 1, 4)],
+        [line(4, 0, 1, 2, 1), line(5, None, None, 2, 2), line(1, 0, 1, 2, 3)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        stream = sf.feed_stream(spark, f"{base}/landing", spark.createDataFrame([], schema).schema)
+        sf.run(sf.diagnosis_alerts(stream, documents, f"{base}/alerts", f"{base}/checkpoint", "patient_id", ["dx_a", "dx_b"]))
+    found = spark.read.parquet(f"{base}/alerts").select("patient_id", "diagnosis", "source_file", "line_no", sf.BATCH_COL).collect()
+    assert sorted(map(tuple, found)) == [(1, "dx_a", "0.csv", 1, 0), (2, "dx_b", "1.csv", 2, 1), (3, "dx_a", "0.csv", 4, 0), (4, "dx_b", "2.csv", 1, 2)]
