@@ -46,13 +46,16 @@ def least_edits(item: str, text: str) -> int:
 
 
 class LeakFinder:
-    """Searches texts for one block of items ``(item_id, plain text)``."""
+    """Searches texts for one block of items ``(item_id, plain text)``.
+
+    An item between two spaces must stand in the text as it is, as whole words.
+    """
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
         self.items, self.pieces = items, ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int, int]]] = {}
         for n, (_, item) in enumerate(items):
-            edits = int(len(item) * edit_share)
+            edits = 0 if item[0] == " " else int(len(item) * edit_share)
             cuts = [len(item) * i // (edits + 1) for i in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 places.setdefault(item[a:b], []).append((n, b, edits))
@@ -64,7 +67,7 @@ class LeakFinder:
         """``(item_id, edits)`` of every item in the text, by item."""
         if not self.items:
             return []
-        plain_text, best, tried = plain(text), {}, set()
+        plain_text, best, tried = f" {plain(text)} ", {}, set()
         for last, found in self.pieces.iter(plain_text):
             for n, piece_end, edits in found:
                 start = last + 1 - piece_end
@@ -78,15 +81,18 @@ class LeakFinder:
         return sorted((self.items[n][0], d) for n, d in best.items())
 
 
-def item_blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items in plain form, in blocks of bounded size; equal rows once."""
+def item_blocks(benchmark: DataFrame, exact_below: int) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark's items in plain form, in blocks of bounded size; equal rows once.
+
+    Items of fewer than ``exact_below`` characters stand between spaces, so that they match whole words only.
+    """
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", F.col("text").cast("binary").alias("text")).distinct()
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     for b in range(blocks):
         block = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
         items = [(r["item_id"], plain(bytes(r["text"]))) for r in block]
-        yield sorted(x for x in items if len(x[1]) >= min_chars)
+        yield sorted((i, x if len(x) >= exact_below else f" {x} ") for i, x in items if x)
 
 
 def leaked_items(text: Column, items: list[tuple[int, str]], edit_share: float) -> Column:
@@ -101,23 +107,23 @@ def leaked_items(text: Column, items: list[tuple[int, str]], edit_share: float)
     return find(text.cast("binary"))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08, min_chars: int = 24) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08, exact_below: int = 24) -> DataFrame:
     """One row ``doc_id, item_id, edits`` per document and benchmark item that it contains.
 
     Case, punctuation and white space are ignored. An item counts as contained if some part of the
     text is within ``edit_share`` edits per character of it; ``edits`` is the number found. Items
-    shorter than ``min_chars`` plain characters prove nothing and match nothing. Null or empty texts
-    contain nothing; repeated documents each give their rows; repeated items count once.
+    shorter than ``exact_below`` plain characters must occur unchanged, as whole words. Null or empty texts
+    contain nothing and null or empty items are contained nowhere; repeated documents each give their rows; repeated items count once.
     """
     found = None
-    for items in item_blocks(benchmark, min_chars):
+    for items in item_blocks(benchmark, exact_below):
         hits = docs.select("doc_id", F.explode(leaked_items(F.col("text"), items, edit_share)).alias("hit")).select("doc_id", "hit.item_id", "hit.edits")
         found = hits if found is None else found.union(hits)
     return found
 
 
-def decontaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08, min_chars: int = 24) -> DataFrame:
+def decontaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08, exact_below: int = 24) -> DataFrame:
     """``docs`` without those that contain a benchmark item (see :func:`contaminated`)."""
-    for items in item_blocks(benchmark, min_chars):
+    for items in item_blocks(benchmark, exact_below):
         docs = docs.where(F.size(leaked_items(F.col("text"), items, edit_share)) == 0)
     return docs

@@ -72,14 +72,13 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.language_scores(_table(spark, folder, "documents"), learn=_id_remainder(7) != 2)
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+def documents_with_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Every document with its personal data replaced by surrogates.
 
-    The key comes from the setting ``cohortkit.surrogates.key``; without it, a fixed public one is
-    used, which is fit for tests only.
+    The secret ``key`` comes from the setting ``cohortkit.surrogates.key`` unless given.
     """
-    key = spark.conf.get("cohortkit.surrogates.key", "public test key").encode()
-    return surrogates.with_surrogates(_table(spark, folder, "documents"), key)
+    key = key or spark.conf.get("cohortkit.surrogates.key", "")
+    return surrogates.with_surrogates(_table(spark, folder, "documents"), key.encode())
 
 
 def runs_collapsed(docs: DataFrame) -> DataFrame:

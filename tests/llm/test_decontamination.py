@@ -36,7 +36,7 @@ def test_least_edits():
 
 def test_planted_items_are_found(spark):
     rng = random.Random(2)
-    items = [(i, text(rng, 30)) for i in range(20)] + [(50, "too short"), (51, None), (None, text(rng, 30)), (3, None)]
+    items = [(i, text(rng, 30)) for i in range(20)] + [(50, "Quite short"), (51, None), (None, text(rng, 30)), (3, None)]
     docs, want = [], set()
     for d in range(60):
         body = text(rng, rng.choice([0, 5, 300]))
@@ -45,7 +45,8 @@ def test_planted_items_are_found(spark):
             body += " " + edited(rng, items[i][1].upper(), rng.choice([0, 1, 6])).replace(" ", " ,\n") + " " + text(rng, 5)
             want.add((d, i))
         docs.append((d, body, 1))
-    docs += [(100, None, 1), (101, "", 1), (102, "too short", 1)]
+    docs += [(100, None, 1), (101, "", 1), (102, "quite SHORT", 1)]
+    want.add((102, 50))
     frame = spark.createDataFrame(docs, SCHEMA)
     benchmark = spark.createDataFrame(items + items[:2], "item_id long, text string")
     got = contaminated(frame, benchmark).collect()
@@ -55,3 +56,10 @@ def test_planted_items_are_found(spark):
     clean = decontaminated(frame, benchmark)
     assert clean.columns == frame.columns and {r["doc_id"] for r in clean.collect()} == set(texts) - {d for d, _ in want}
     assert contaminated(frame, benchmark.limit(0)).count() == 0 and contaminated(frame.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "What is 7 times 8?"), (2, "art"), (3, " ?!")], "item_id long, text string")
+    texts = ["He asked: what is 7 times 8? Nobody knew.", "What is 7 times 80?", "what was 7 times 8", "Art, said the party", "the party", "?!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, contaminated(docs, items).collect())) == [(0, 1, 0), (3, 2, 0)]

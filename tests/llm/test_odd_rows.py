@@ -53,7 +53,7 @@ def test_operators_return_a_row_for_every_row(spark, odd_docs, name):
 def test_benchmark_search(spark, odd_docs):
     items = spark.createDataFrame([(1, LONG[:200]), (1, LONG[:200]), (None, "x"), (2, None), (3, ""), (4, "b c")], "item_id long, text string")
     found = decontamination.contaminated(odd_docs, items).collect()
-    assert {(r["item_id"], r["edits"]) for r in found} == {(1, 0)} and len(found) == 8
+    assert {(r["item_id"], r["edits"]) for r in found} == {(1, 0), (4, 0)} and len(found) == 11
     assert decontamination.contaminated(odd_docs, items.limit(0)).count() == 0
 
 

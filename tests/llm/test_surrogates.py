@@ -1,7 +1,10 @@
 """Surrogates: format, distinctness and coreference. All personal data here is made up for the test."""
 
+import os
 import re
 
+import pytest
+
 from cohortkit.llm import surrogates
 from cohortkit.llm.surrogates import _luhn, entities, surrogate, with_surrogates
 
@@ -51,3 +54,43 @@ def test_names_are_replaced_wherever_they_recur(spark):
     given, family = re.match(r"Mrs (\w+) (\w+) called", got[1]["text"]).groups()
     assert got[1]["text"] == f"Mrs {given} {family} called. {family} will write again, said {family.upper()}'s office; {given} agreed."
     assert got[2]["text"].startswith(f"Prof. Dr. {given} {family}, Mme ") and (got[1]["n_replaced"], got[2]["n_replaced"]) == (5, 6)
+
+
+def test_spellings_of_a_name_share_a_surrogate_after_a_clash(spark, monkeypatch):
+    real = surrogates._name
+    monkeypatch.setattr(surrogates, "_name", lambda word, kind, key, attempt: "Ladaker" if attempt == 0 else real(word, kind, key, attempt))
+    rows = [(1, "Mr Keller wrote. KELLER signed, and Mr LADAKER too."), (2, "Ms Ruiz met Mr. KELLER")]
+    got = {r["doc_id"]: r["text"] for r in with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), KEY).collect()}
+    first, second, third = re.fullmatch(r"Mr (\w+) wrote. (\w+) signed, and Mr (\w+) too.", got[1]).groups()
+    assert second == first.upper() != third and got[2].endswith(f"Mr. {second}")
+    assert not re.search("(?i)keller|ladaker|ruiz", got[1] + got[2])
+
+
+def test_full_names_are_replaced_in_documents_without_a_title(spark):
+    rows = [(1, "Dear Mrs Anna Keller, hello."), (2, "Yesterday Anna Keller left. Then Keller slept."), (3, "Anna Smith and Peter Keller stay.")]
+    got = {r["doc_id"]: r for r in with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), KEY).collect()}
+    given, family = re.search(r"Mrs (\w+) (\w+),", got[1]["text"]).groups()
+    assert got[2]["text"] == f"Yesterday {given} {family} left. Then {family} slept." and got[2]["n_replaced"] == 3
+    assert got[3]["text"] == rows[2][1] and got[3]["n_replaced"] == 0
+
+
+def test_dates_of_birth_and_passports(spark):
+    found = entities("Born on 12.03.1980, passport no. AB1234567, DOB: 1979-12-31; built 1980-01-01")
+    assert [k for *_, k in found] == ["born", "passport", "born"]
+    assert re.fullmatch(r"\d\d\.\d\d\.19\d\d", surrogate("12.03.1980", "born", KEY)) and surrogate("31.02.1980", "born", KEY)
+    assert len({surrogate(f"1980-03-{d:02d}", "born", KEY) for d in range(1, 32)}) == 31
+
+
+def test_no_personal_data_is_written(spark):
+    rows = [(1, "Mrs Anna Keller, anna.keller@mail.example.com"), (2, "Yesterday Anna Keller left.")]
+    with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), KEY).collect()
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    for where, _, files in os.walk(folder):
+        for name in files:
+            with open(os.path.join(where, name), "rb") as f:
+                assert not re.search(rb"(?i)anna|keller", f.read())
+
+
+def test_a_key_is_required(spark):
+    with pytest.raises(ValueError):
+        with_surrogates(spark.createDataFrame([(1, "a")], "doc_id long, text string"), b"")
