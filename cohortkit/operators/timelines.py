@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.workspace import new_run_folder
@@ -40,6 +40,40 @@ def versions(records: DataFrame, key: str, time: str, values: Sequence[str]) ->
     return changed.select(key, *values, F.col(time).alias("valid_from"), F.lead(time).over(by_time).alias("valid_to"))
 
 
+def episodes(records: DataFrame, key: str, time: str, most_days: int) -> DataFrame:
+    """Group each key's records where no more than ``most_days`` pass between one and the next.
+
+    Returns ``key, episode`` (from 1), ``started_at, ended_at, n_records``. Records with equal times count once.
+    """
+    by_time = Window.partitionBy(key).orderBy(time)
+    gap = F.unix_micros(time) - F.unix_micros(F.lag(time).over(by_time))
+    starts = records.select(key, time).distinct().withColumn("new", F.coalesce(gap > most_days * 86_400_000_000, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("episode", F.sum("new").over(by_time).cast("int"))
+    return numbered.groupBy(key, "episode").agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("n_records"))
+
+
+def rate_shifts(daily: DataFrame, group: str, day: str, n: str, hits: str) -> DataFrame:
+    """For each ``group``, the day from which its rate of ``hits`` among ``n`` was higher, by greatest likelihood.
+
+    ``daily`` has one row per group and day. Returns ``group, shift_day, rate_before, rate_after, evidence``:
+    twice the gain in log likelihood over one rate for all days. Groups whose rate never rose are left out.
+    """
+    by_day = Window.partitionBy(group).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(group)
+    sums = daily.select(
+        group, day, F.sum(n).over(by_day).alias("n1"), F.sum(hits).over(by_day).alias("k1"), F.sum(n).over(whole).alias("n0"), F.sum(hits).over(whole).alias("k0")
+    ).withColumns({"n2": F.col("n0") - F.col("n1"), "k2": F.col("k0") - F.col("k1")})
+
+    def fit(i: int) -> Column:
+        total, k = F.col(f"n{i}"), F.col(f"k{i}")
+        return sum((F.when(x > 0, x * F.log(x / total)).otherwise(0.0) for x in (k, total - k)), F.lit(0.0))
+
+    rates = sums.where("n1 > 0 and n2 > 0").withColumns({"before": F.expr("k1 / n1"), "after": F.expr("k2 / n2"), "evidence": 2 * (fit(1) + fit(2) - fit(0))})
+    best = F.max_by(F.struct(day, "before", "after", "evidence"), F.struct("evidence", -F.unix_date(day))).alias("best")
+    found = rates.where("after > before").groupBy(group).agg(best)
+    return found.select(group, F.col(f"best.{day}").alias("shift_day"), F.col("best.before").alias("rate_before"), F.col("best.after").alias("rate_after"), "best.evidence")
+
+
 class History:
     """A folder with the dated versions of every key, to which later deliveries can be added.
 

@@ -6,6 +6,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import utc_date
 from cohortkit.operators import timelines
 from cohortkit.plans.tables import feed, stored_documents
 from cohortkit.schema import ARRIVAL_ORDER, KEY, PLACEHOLDER_PATIENT_ID, flag_columns
@@ -41,6 +42,24 @@ def patient_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read(spark)
 
 
+def episodes_of_care(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's records grouped into episodes, which end when 30 days pass without a record."""
+    return timelines.episodes(identified(feed(spark, folder)), KEY, "recorded_at", 30)
+
+
+def missing_value_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each column of the feed, the delivery day from which values were missing more often than before.
+
+    ``evidence`` above about 10 means that chance hardly explains the rise. The feed is summed up by day first.
+    """
+    rows = feed(spark, folder)
+    columns = [KEY, "age", "sex", *flag_columns(rows)]
+    missing = {c: F.col(c).isNull() | (F.isnan(c) if c == "age" else F.lit(False)) for c in columns}
+    days = rows.groupBy(utc_date("received_at").alias("day")).agg(F.count("*").alias("n"), *[F.count_if(m).alias(c) for c, m in missing.items()])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_missing")) for c in columns])
+    return timelines.rate_shifts(days.select("day", "n", F.inline(cells)), "column_name", "day", "n", "n_missing")
+
+
 def _follow_up(flag: str) -> Column:
     """Aggregate: a patient's first record with a known ``flag``, the last one, and the first with the diagnosis."""
     known = F.col(flag).isNotNull()
