@@ -52,7 +52,7 @@ def test_planted_items_are_found(spark):
     got = contaminated(frame, benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(got) == len(want)
     texts = {d: plain((t or "").encode()) for d, t, _ in docs}
-    assert all(r["edits"] == slow_edits(plain(items[r["item_id"]][1].encode()), texts[r["doc_id"]]) for r in got)
+    assert all(r["edits"] == slow_edits(plain(dict(items[:21])[r["item_id"]].encode()), texts[r["doc_id"]]) for r in got)
     clean = decontaminated(frame, benchmark)
     assert clean.columns == frame.columns and {r["doc_id"] for r in clean.collect()} == set(texts) - {d for d, _ in want}
     assert contaminated(frame, benchmark.limit(0)).count() == 0 and contaminated(frame.limit(0), benchmark).count() == 0
