@@ -14,7 +14,7 @@ n at hash anchor context edges starts copied first last hot around word gram rar
 start upto link to best members size taken target weight cap full shard slot place_nth shard_key shard_nth shard_place mix_key mix_copies
 fingerprint value root node component_id kept_id kind surrogate attempt again real entity_doc entity_pairs entity_new
 n_replaced item_id edits hit quality law bounds source_name no_source
-tree key digest found part piece of size rank low high bucket children steps top leaf subroot root runs named worded collapsed
+tree key digest found part piece of rank low high bucket children steps top leaf subroot runs named worded collapsed person given family
 """.split()
 
 LONG = " ".join(f"w{i % 5000} is {i}" for i in range(15_000))
