@@ -188,7 +188,7 @@ def runs_of(words: np.ndarray, breaks: int = 0) -> np.ndarray:
         length = period + after + before
         full = length >= 2 * period
         found.append(np.stack((a - before, length, period), 1)[full])
-    return np.unique(np.concatenate(found), axis=0)[:, [0, 1, 2]]
+    return np.unique(np.concatenate(found), axis=0)
 
 
 def _in_possible_runs(words: np.ndarray, text: np.ndarray, periods: int) -> np.ndarray:
