@@ -36,12 +36,20 @@ def _kept_bytes(text: bytes, copied: np.ndarray | None) -> tuple:
 
 
 def without_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
-    """What is left of each text without words of earlier passages: ``doc_id, n_words, n_removed, kept_sha256``."""
+    """What is left of each text without words of earlier passages: ``doc_id, n_words, n_removed, kept_sha256``.
+
+    A null or empty text has no words. Documents without a doc_id stay whole. Rows that repeat a document in
+    full count as one and get equal results; different texts under one doc_id are compared like any others.
+    """
     search = Copies(word_units, window, max(1, window // 4))
     return without_copies(docs, search, _kept_words, "n_words long, n_removed long, kept_sha256 string")
 
 
 def without_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
-    """What is left of each text without bytes of earlier strings: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
+    """What is left of each text without bytes of earlier strings: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``.
+
+    A null or empty text has no bytes. Documents without a doc_id stay whole. Rows that repeat a document in
+    full count as one and get equal results; different texts under one doc_id are compared like any others.
+    """
     search = Copies(byte_units, window, max(1, window // 4))
     return without_copies(docs, search, _kept_bytes, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -229,19 +229,38 @@ def rows_of(ids: pa.Array, rows: np.ndarray, columns: dict[str, np.ndarray | pa.
     return pa.RecordBatch.from_pydict({"doc_id": ids.take(pa.array(rows)), **columns})
 
 
+def _same_as_before(ids: pa.StructArray) -> np.ndarray:
+    """Whether each id but the first equals the one before it."""
+    fields = ids.flatten()
+    return np.logical_and.reduce([pc.equal(x[1:], x[:-1]).to_numpy(zero_copy_only=False) for x in fields])
+
+
 def _lists(column: pa.Array) -> list[np.ndarray]:
     return [np.asarray(x, np.int64) if x else np.zeros(0, np.int64) for x in column.to_pylist()]
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, where ``doc_id`` also tells apart different texts under one id.
+
+    Its ``version`` is 0, or a hash of the text where an id has several texts.
+    """
+    version = F.xxhash64("text")
+    several = docs.where("doc_id is not null").groupBy("doc_id").agg((F.min(version) != F.max(version)).alias("several")).where("several")
+    version = F.when(F.col("several"), version).otherwise(F.lit(0).cast("long")).alias("version")
+    rows = docs.select("doc_id", "text").join(_written(several, "ids_with_several_texts"), "doc_id", "left")
+    return rows.select(F.struct("doc_id", version).alias("doc_id"), F.col("text").cast("binary").alias("text"))
+
+
 def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, np.ndarray], tuple], schema: str) -> DataFrame:
     """Apply ``describe(text, mask of copied units)`` to every document; returns doc_id and its ``schema``.
 
     ``docs`` needs ``doc_id`` and ``text``. Documents are ordered by doc_id. A null text is an empty
     one. Documents without an id stay whole and are compared with none; rows that repeat a document
-    in full count as one and get equal results.
+    in full count as one and get equal results. Different texts under one doc_id are documents of
+    their own, in an order that depends on the texts alone.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = _with_own_ids(docs)
+    id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text", 4 << 20):
@@ -253,11 +272,12 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
                 place = at - (np.cumsum(sizes) - sizes)[row]
                 yield rows_of(batch.column("doc_id"), row, {"at": place.astype(np.int32), "anchor": anchor.view(np.int64), "context": context.view(np.int64)})
 
-    found = texts.where("doc_id is not null").mapInArrow(find, f"doc_id {id_type}, at int, anchor long, context long")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Counts are saved before a join: only then can Spark split the rows of a very frequent anchor.
+    found = _written(texts.where("doc_id.doc_id is not null").mapInArrow(find, f"doc_id {id_type}, at int, anchor long, context long"), "anchors")
+    again = _written(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchor_counts")
     seen = _written(found.join(again, "anchor"), "repeated_anchors")
     place = F.struct("doc_id", "at")
-    contexts = seen.groupBy("anchor", "context").agg(F.min(place).alias("first"))
+    contexts = _written(seen.groupBy("anchor", "context").agg(F.min(place).alias("first")), "first_contexts")
     mixed = contexts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("mixed"))
     marked = seen.join(contexts, ["anchor", "context"]).join(mixed, "anchor", "left").select("doc_id", "at", (place != F.col("first")).alias("copied"), "mixed")
     marks = _written(
@@ -293,7 +313,7 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches, "hash"):
             ids, at, groups = batch.column("doc_id"), batch.column("at").to_numpy().astype(np.int64), batch.column("hash").to_numpy()
-            repeated = np.append(False, (np.diff(at) == 0) & (np.diff(groups) == 0) & pc.equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False))
+            repeated = np.append(False, (np.diff(at) == 0) & (np.diff(groups) == 0) & _same_as_before(ids))
             once = np.flatnonzero(~repeated)
             row, first, last = search.copied_ranges(groups[once], at[once], batch.column("around").take(pa.array(once)).to_pylist())
             yield rows_of(ids, once[row], {"first": first.astype(np.int32), "last": last.astype(np.int32)})
@@ -317,4 +337,4 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
 
     names = [x.split()[0] for x in schema.split(", ")]
     all_marks = marks.select("doc_id", "copies").join(starts, "doc_id", "full")
-    return packed.join(all_marks, "doc_id", "left").select("doc_id", "text", "copies", "starts").mapInArrow(finish, f"doc_id {id_type}, {schema}")
+    return packed.join(all_marks, "doc_id", "left").select("doc_id", "text", "copies", "starts").mapInArrow(finish, f"doc_id {id_type}, {schema}").select("doc_id.doc_id", *names)

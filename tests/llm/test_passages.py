@@ -61,3 +61,13 @@ def test_empty_table_and_missing_ids(spark):
     assert without_repeated_words(frame.limit(0)).count() == 0
     got = {r["doc_id"]: r["n_removed"] for r in without_repeated_words(frame).collect()}
     assert got == {None: 0, 1: 0}
+
+
+def test_different_texts_under_one_id(spark):
+    long, other = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
+    rows = [(1, long), (1, other), (1, "short"), (1, None), (2, long), (3, f"new {other}"), (3, f"new {other}")]
+    frame = spark.createDataFrame([(i, t, 0, 0) for i, t in rows], SCHEMA)
+    for once, kept in ((without_repeated_words, [0, 1]), (without_repeated_bytes, [0, 4])):
+        got = sorted((r["doc_id"], r[1], r[1] - r["n_removed"]) for r in once(frame).collect())
+        sizes = [(i, len((t or "").split()) if kept[1] == 1 else len(t or "")) for i, t in rows]
+        assert got == sorted((i, n, {1: n, 2: kept[0], 3: kept[1]}[i]) for i, n in sizes)
