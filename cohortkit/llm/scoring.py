@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.common import row_slices, saved
 
 #: How many occurrences the next lower order counts for, in the probabilities of pairs and of triples.
-PAIR_PRIOR, TRIPLE_PRIOR = 1000.0, 100.0
+PAIR_PRIOR, TRIPLE_PRIOR = 3000.0, 10.0
 END = 1
 KEY_BITS = 50
 
@@ -82,24 +83,26 @@ def _distinct(keys: list[np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Numbers with their first bytes together, then their second bytes and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Numbers compressed with their first bytes together, then their second bytes and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _packed(texts: DataFrame) -> DataFrame:
     """Rows in compressed slices, each of documents that are all ``held_out`` or all not."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for held_out in (False, True):
                 for part in row_slices(iter([batch.filter(pc.equal(batch.column("held_out"), held_out))]), "text", SLICE_BYTES):
                     sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    with pa.ipc.new_stream(sink, part.schema, options=options) as out:
                         out.write_batch(part)
                     size = part.column("text").nbytes
                     yield pa.RecordBatch.from_pydict({"slice": [number], "held_out": [held_out], "size": [size], "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})

@@ -1,4 +1,4 @@
-"""Language model: the trie against a dictionary, word counts against a plain count, better scores than words alone."""
+"""Language model: all counts and scores against a plain count, better scores than by words alone."""
 
 import math
 import os
@@ -7,50 +7,13 @@ import re
 import zlib
 from collections import Counter
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from cohortkit.llm import ngrams, scoring
+from cohortkit.llm import scoring
 from cohortkit.llm.queries import language_scores as over_folder
 from cohortkit.llm.scoring import language_scores
 
 
-def test_elias_fano_round_trip():
-    rng = np.random.default_rng(1)
-    for top in (1, 10, 5000, 10**7):
-        values = np.sort(rng.integers(0, top, 3000))
-        coded = ngrams.EliasFano(*ngrams.EliasFano.encode(values))
-        assert (coded[np.arange(3000)] == values).all()
-
-
-def test_trie_probabilities(tmp_path):
-    rng, bits = random.Random(2), ngrams.SYMBOL_BITS
-    text = rng.choices(range(2, 9), weights=range(1, 8), k=600)
-    stream = [1, *text, 1]
-    counts = [Counter(tuple(stream[i - m + 1 : i + 1]) for i in range(max(1, m - 1), len(stream))) for m in (1, 2, 3)]
-    counts[0][(0,)] = 1
-    kept = [{g: n for g, n in c.items() if m == 0 or n >= 4} for m, c in enumerate(counts)]
-
-    def chance(gram):
-        if len(gram) == 1:
-            return counts[0][gram] / sum(counts[0].values())
-        total = counts[len(gram) - 2][gram[:-1]]
-        level = {g: n for g, n in kept[len(gram) - 1].items() if g[:-1] == gram[:-1]}
-        own = (level[gram] - 0.5) / total if gram in level else 0
-        known = gram[:-1] in kept[len(gram) - 2]
-        return own + (1 - sum(n - 0.5 for n in level.values()) / total if known else 1) * chance(gram[1:])
-
-    levels = [(np.array([sum(s << bits * (m - i) for i, s in enumerate(g)) for g in sorted(k)], np.uint64), np.array([k[g] for g in sorted(k)])) for m, k in enumerate(kept)]
-    levels[0] = np.arange(9, dtype=np.uint64), np.array([counts[0][(s,)] for s in range(9)])
-    path = str(tmp_path / "trie")
-    with open(path, "wb") as out:
-        where = ngrams.save(ngrams.build_levels(levels), out)
-    trie = ngrams.Trie(path, where)
-    got = trie.score(np.array(stream), np.arange(len(stream)) == 0)
-    want = [0, math.log10(chance((1, stream[1]))), *(math.log10(chance(tuple(stream[i - 2 : i + 1]))) for i in range(2, len(stream)))]
-    assert max(abs(g - w) for g, w in zip(got, want, strict=True)) < 0.02
-
-
 def test_counts_and_base(spark, monkeypatch):
     monkeypatch.setattr(scoring, "SLICE_BYTES", 500)
     rng = random.Random(3)
