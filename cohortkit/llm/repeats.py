@@ -229,9 +229,9 @@ def rows_of(ids: pa.Array, rows: np.ndarray, columns: dict[str, np.ndarray | pa.
     return pa.RecordBatch.from_pydict({"doc_id": ids.take(pa.array(rows)), **columns})
 
 
-def _same_as_before(ids: pa.StructArray) -> np.ndarray:
+def _same_as_before(ids: pa.Array) -> np.ndarray:
     """Whether each id but the first equals the one before it."""
-    fields = ids.flatten()
+    fields = ids.flatten() if pa.types.is_struct(ids.type) else [ids]
     return np.logical_and.reduce([pc.equal(x[1:], x[:-1]).to_numpy(zero_copy_only=False) for x in fields])
 
 
@@ -240,15 +240,20 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
 
 
 def _with_own_ids(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, where ``doc_id`` also tells apart different texts under one id.
+    """``doc_id`` and ``text``, where ``doc_id`` tells apart different texts under one id.
 
-    Its ``version`` is 0, or a hash of the text where an id has several texts.
+    Where any id has several texts, ``doc_id`` becomes a pair of the id and a ``version``: a hash of the
+    text for such ids and 0 for others. Plain ids take less room in every later shuffle.
     """
     version = F.xxhash64("text")
     several = docs.where("doc_id is not null").groupBy("doc_id").agg((F.min(version) != F.max(version)).alias("several")).where("several")
+    several = _written(several, "ids_with_several_texts")
+    text = F.col("text").cast("binary").alias("text")
+    if several.isEmpty():
+        return docs.select("doc_id", text)
     version = F.when(F.col("several"), version).otherwise(F.lit(0).cast("long")).alias("version")
-    rows = docs.select("doc_id", "text").join(_written(several, "ids_with_several_texts"), "doc_id", "left")
-    return rows.select(F.struct("doc_id", version).alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    rows = docs.select("doc_id", "text").join(several, "doc_id", "left")
+    return rows.select(F.struct("doc_id", version).alias("doc_id"), text)
 
 
 def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, np.ndarray], tuple], schema: str) -> DataFrame:
@@ -261,6 +266,7 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
     """
     texts = _with_own_ids(docs)
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    given_id = F.col("doc_id" if texts.schema["doc_id"].dataType == docs.schema["doc_id"].dataType else "doc_id.doc_id")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text", 4 << 20):
@@ -272,12 +278,11 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
                 place = at - (np.cumsum(sizes) - sizes)[row]
                 yield rows_of(batch.column("doc_id"), row, {"at": place.astype(np.int32), "anchor": anchor.view(np.int64), "context": context.view(np.int64)})
 
-    # Counts are saved before a join: only then can Spark split the rows of a very frequent anchor.
-    found = _written(texts.where("doc_id.doc_id is not null").mapInArrow(find, f"doc_id {id_type}, at int, anchor long, context long"), "anchors")
-    again = _written(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchor_counts")
+    found = texts.where(given_id.isNotNull()).mapInArrow(find, f"doc_id {id_type}, at int, anchor long, context long")
+    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     seen = _written(found.join(again, "anchor"), "repeated_anchors")
     place = F.struct("doc_id", "at")
-    contexts = _written(seen.groupBy("anchor", "context").agg(F.min(place).alias("first")), "first_contexts")
+    contexts = seen.groupBy("anchor", "context").agg(F.min(place).alias("first"))
     mixed = contexts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("mixed"))
     marked = seen.join(contexts, ["anchor", "context"]).join(mixed, "anchor", "left").select("doc_id", "at", (place != F.col("first")).alias("copied"), "mixed")
     marks = _written(
@@ -337,4 +342,4 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
 
     names = [x.split()[0] for x in schema.split(", ")]
     all_marks = marks.select("doc_id", "copies").join(starts, "doc_id", "full")
-    return packed.join(all_marks, "doc_id", "left").select("doc_id", "text", "copies", "starts").mapInArrow(finish, f"doc_id {id_type}, {schema}").select("doc_id.doc_id", *names)
+    return packed.join(all_marks, "doc_id", "left").select("doc_id", "text", "copies", "starts").mapInArrow(finish, f"doc_id {id_type}, {schema}").select(given_id.alias("doc_id"), *names)
