@@ -278,3 +278,28 @@ ALERT_SCHEMA = StructType(
         StructField("received_at", TimestampType()),
     ]
 )
+
+
+def closed_episodes(stream: DataFrame, output: str, checkpoint: str, key: str, quiet_days: int = 30, late_days: int = 90) -> StreamingQuery:
+    """Group each key's streamed records into episodes and write an episode once it can no longer grow.
+
+    An episode ends when more than ``quiet_days`` pass without a record. It is written when the newest
+    record seen is ``late_days`` past that end, so a record that arrives no later than that after it was
+    recorded always finds its episode; later ones may be dropped. Only the records and episodes of
+    that span are kept as state. Records with equal times count once. Records dated after their delivery are left out,
+    since one of them would close the episodes of everyone else. Rows without a key, and placeholder keys, must
+    be left out of ``stream``. Read the episodes with :func:`read_batches` and ``EPISODE_SCHEMA`` after the key.
+    """
+    dated = stream.where(F.col("recorded_at") <= F.col("received_at")).select(key, "recorded_at")
+    once = dated.withWatermark("recorded_at", f"{late_days} days").dropDuplicates([key, "recorded_at"])
+    grouped = once.groupBy(key, F.session_window("recorded_at", f"{quiet_days} days")).agg(
+        F.min("recorded_at").alias("started_at"), F.max("recorded_at").alias("ended_at"), F.count("*").alias("n_records")
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.drop("session_window"), output, batch_id)
+
+    return grouped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+
+
+EPISODE_SCHEMA = StructType([StructField("started_at", TimestampType()), StructField("ended_at", TimestampType()), StructField("n_records", LongType())])

@@ -152,3 +152,26 @@ def test_alerts_come_with_their_batch_and_once(spark):
         sf.run(sf.diagnosis_alerts(stream, documents, f"{base}/alerts", f"{base}/checkpoint", "patient_id", ["dx_a", "dx_b"]))
     found = spark.read.parquet(f"{base}/alerts").select("patient_id", "diagnosis", "source_file", "line_no", sf.BATCH_COL).collect()
     assert sorted(map(tuple, found)) == [(1, "dx_a", "0.csv", 1, 0), (2, "dx_b", "1.csv", 2, 1), (3, "dx_a", "0.csv", 4, 0), (4, "dx_b", "2.csv", 1, 2)]
+
+
+def test_episodes_close_once_with_late_and_repeated_records(spark):
+    base = new_run_folder(spark, "test_episodes")
+    schema = "patient_id bigint, recorded_at timestamp, received_at timestamp"
+
+    def line(patient, recorded, received):
+        return (patient, T0 + dt.timedelta(days=recorded), T0 + dt.timedelta(days=received))
+
+    batches = [
+        [line(1, 0, 1), line(1, 0, 1), line(1, 30, 31), line(2, 0, 31), line(3, 500, 31)],
+        [line(2, 20, 90), line(2, 60.5, 90), line(1, 0, 90), line(2, 10, 90)],
+        [line(4, 200, 200)],
+        [line(1, 115, 201), line(4, 201, 201)],
+        [line(5, 400, 400)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        stream = sf.feed_stream(spark, f"{base}/landing", spark.createDataFrame([], schema).schema)
+        sf.run(sf.closed_episodes(stream, f"{base}/episodes", f"{base}/checkpoint", "patient_id"))
+    found = spark.read.parquet(f"{base}/episodes").collect()
+    days = sorted((r.patient_id, (r.started_at - T0).total_seconds() / 86400, (r.ended_at - T0).total_seconds() / 86400, r.n_records) for r in found)
+    assert days == [(1, 0, 30, 2), (1, 115, 115, 1), (2, 0, 20, 3), (2, 60.5, 60.5, 1), (4, 200, 201, 2)]
