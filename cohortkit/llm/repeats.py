@@ -38,6 +38,9 @@ STEP = 1 << 19
 
 #: Most places of one string whose surroundings a single task compares.
 MOST_PLACES = 5000
+
+#: Tasks over which the rows of a very frequent key are dealt when they are joined.
+SPREAD = 64
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 
@@ -208,6 +211,20 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _joined(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows``, which have ``doc_id`` and ``at``, with the ``facts`` of their ``keys``.
+
+    ``facts`` must be saved and have one row per keys, with the number ``n`` of rows that hold them. Keys held by
+    more than a thousandth of those rows, which are under a thousand keys, are dealt over ``SPREAD`` tasks.
+    """
+    key = F.xxhash64(*keys)
+    total = facts.agg(F.sum("n")).first()[0] or 0
+    frequent = key.isin([r[0] for r in facts.where(F.col("n") > total / 1000).select(key).collect()])
+    dealt = rows.withColumn("part", F.when(frequent, F.pmod(F.xxhash64("doc_id", "at"), F.lit(SPREAD))).otherwise(0))
+    parts = F.when(frequent, F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
+    return dealt.join(facts.drop("n").withColumn("part", F.explode(parts)), [*keys, "part"], how).drop("part")
+
+
 def _packed(texts: DataFrame) -> DataFrame:
     """``texts`` compressed, as they go through two or three joins."""
 
@@ -279,12 +296,12 @@ def without_copies(docs: DataFrame, search: Copies, describe: Callable[[bytes, n
                 yield rows_of(batch.column("doc_id"), row, {"at": place.astype(np.int32), "anchor": anchor.view(np.int64), "context": context.view(np.int64)})
 
     found = texts.where(given_id.isNotNull()).mapInArrow(find, f"doc_id {id_type}, at int, anchor long, context long")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    seen = _written(found.join(again, "anchor"), "repeated_anchors")
+    again = _written(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor_counts")
+    seen = _written(_joined(found, again, ["anchor"]), "repeated_anchors")
     place = F.struct("doc_id", "at")
-    contexts = seen.groupBy("anchor", "context").agg(F.min(place).alias("first"))
-    mixed = contexts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("mixed"))
-    marked = seen.join(contexts, ["anchor", "context"]).join(mixed, "anchor", "left").select("doc_id", "at", (place != F.col("first")).alias("copied"), "mixed")
+    contexts = _written(seen.groupBy("anchor", "context").agg(F.min(place).alias("first"), F.count("*").alias("n")), "anchor_contexts")
+    mixed = _written(contexts.groupBy("anchor").agg(F.sum("n").alias("n"), (F.count("*") > 1).alias("mixed")).where("mixed"), "mixed_anchors")
+    marked = _joined(_joined(seen, contexts, ["anchor", "context"]), mixed, ["anchor"], "left").select("doc_id", "at", (place != F.col("first")).alias("copied"), "mixed")
     marks = _written(
         marked.where("copied or mixed").groupBy("doc_id").agg(F.collect_set(F.when(F.col("copied"), F.col("at"))).alias("copies"), F.collect_set(F.when(~F.col("copied"), F.col("at"))).alias("edges")),
         "copied_places",
