@@ -36,6 +36,9 @@ DAY_MICROS = 86_400_000_000
 # a batch, and a watermark only advances between batches, so larger batches never drop more).
 FILES_PER_TRIGGER = 64
 
+# Extracts are small files that come in great numbers, so their micro-batches are sized by content.
+EXTRACT_BYTES_PER_TRIGGER = 4 * 1024**3
+
 
 def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """The feed files of a landing folder as a stream, oldest files first; ``None`` takes all that are there at once."""
@@ -45,12 +48,12 @@ def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per
     return reader.parquet(landing)
 
 
-def extract_stream(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def extract_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = EXTRACT_BYTES_PER_TRIGGER) -> DataFrame:
     """Whole CSV extract files of a landing folder as a stream of (file_name, content)."""
     raw = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .load(landing)
     )
     return raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.schema import ARRIVAL_ORDER, MAIN_FLAGS
 from cohortkit.sources import store as st
+from cohortkit.sources.extracts import declared_schema
 from cohortkit.streaming import feed as sf
 from cohortkit.workspace import new_run_folder
 
@@ -175,3 +176,16 @@ def test_episodes_close_once_with_late_and_repeated_records(spark):
     found = spark.read.parquet(f"{base}/episodes").collect()
     days = sorted((r.patient_id, (r.started_at - T0).total_seconds() / 86400, (r.ended_at - T0).total_seconds() / 86400, r.n_records) for r in found)
     assert days == [(1, 0, 30, 2), (1, 115, 115, 1), (2, 0, 20, 3), (2, 60.5, 60.5, 1), (4, 200, 201, 2)]
+
+
+def test_many_small_extracts_share_a_micro_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(70):
+        (landing / f"extract-{i}.csv").write_text(f"patient_id,age\n{i},40\n")
+    schema = declared_schema(["patient_id", "age"])
+    base = new_run_folder(spark, "test-many-extracts")
+    sf.run(sf.extract_ingest(sf.extract_stream(spark, str(landing)), schema, f"{base}/rows", f"{base}/bad", f"{base}/checkpoint"))
+    rows = spark.read.parquet(f"{base}/rows")
+    assert sorted(r.patient_id for r in rows.collect()) == list(range(70))
+    assert rows.select(sf.BATCH_COL).distinct().count() == 1
