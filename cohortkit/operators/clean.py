@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cohortkit.operators.partitions import dealt_out
+
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The named columns in the given order."""
@@ -33,10 +35,10 @@ def filter_above(df: DataFrame, column: str, bound: float) -> DataFrame:
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """One row for each set of rows equal in every column (null equals null, NaN equals NaN).
 
-    Spark plans this as a hash aggregate over all columns with a map-side partial step, so copies
-    that meet in one input partition never reach the shuffle.
+    Rows are dealt out by their hash before they are compared. Nearly all rows of a record table
+    differ, so comparing them as they are read would only hold a whole input split in memory.
     """
-    return df.dropDuplicates()
+    return dealt_out(df, df.columns).dropDuplicates()
 
 
 def drop_incomplete_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
