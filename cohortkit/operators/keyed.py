@@ -5,7 +5,8 @@ earlier row of the same load, is refused; stored rows never change. Null is one
 
 The first row per key is chosen with ``min_by`` in a hash aggregate rather than a ranking window,
 so a key that holds a third of all rows (the placeholder patient id) is reduced to one candidate
-per task before the shuffle instead of being sorted in one task.
+per task before the shuffle instead of being sorted in one task. Rows are dealt out evenly before, since
+a task sorts all that it holds, and an input split can hold many times more rows than it has to.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.operators.partitions import dealt_out
+
 _FIRST = "__first"
 _STORED_KEY = "__stored_key"
 _PROBE_KEY = "__probe_key"
@@ -34,7 +37,7 @@ def first_per_key(df: DataFrame, key: str, order_by: Sequence[str], count_rows:
     aggs = [F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order_by])).alias(_FIRST)]
     if count_rows:
         aggs.append(F.count(F.lit(1)).alias(ROWS))
-    picked = df.groupBy(key).agg(*aggs)
+    picked = dealt_out(df, order_by).groupBy(key).agg(*aggs)
     extra = [ROWS] if count_rows else []
     return picked.select(key, *[F.col(f"{_FIRST}.{c}").alias(c) for c in others], *extra).select(*df.columns, *extra)
 

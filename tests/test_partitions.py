@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortkit.operators.clean import drop_duplicate_rows
+from cohortkit.operators.keyed import first_per_key
 
 
 @pytest.fixture
@@ -26,3 +27,13 @@ def test_duplicates_are_dropped_after_dealing_rows_out(records, capsys):
     below = steps_before_first_shuffle(kept, capsys)
     assert "Scan" in below and "Aggregate" not in below
     assert kept.count() == 300
+
+
+def test_first_arrivals_are_picked_after_dealing_rows_out(records, capsys):
+    first = first_per_key(records, "patient_id", ["source_file", "line_no"])
+    below = steps_before_first_shuffle(first, capsys)
+    assert "Scan" in below and "Aggregate" not in below and "Sort" not in below
+    expected = {}
+    for r in records.collect():
+        expected[r.patient_id] = min(expected.get(r.patient_id, ("z",)), (r.source_file, r.line_no))
+    assert {r.patient_id: (r.source_file, r.line_no) for r in first.collect()} == expected
