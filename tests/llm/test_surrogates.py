@@ -81,7 +81,16 @@ def test_dates_of_birth_and_passports(spark):
     assert len({surrogate(f"1980-03-{d:02d}", "born", KEY) for d in range(1, 32)}) == 31
 
 
-def test_no_personal_data_is_written(spark):
+@pytest.fixture
+def own_checkpoints(spark, tmp_path):
+    """A checkpoint folder that holds nothing of other tests, whose made-up texts name people too."""
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    yield
+    spark.sparkContext.setCheckpointDir(os.path.dirname(before))
+
+
+def test_no_personal_data_is_written(spark, own_checkpoints):
     rows = [(1, "Mrs Anna Keller, anna.keller@mail.example.com"), (2, "Yesterday Anna Keller left.")]
     with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), KEY).collect()
     folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
